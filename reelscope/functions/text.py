@@ -87,3 +87,16 @@ def alnum_tokens(text: Column) -> Column:
 def is_blank(c: Column) -> Column:
     """True for null, empty or white-space-only text."""
     return c.isNull() | (strip_ws(c) == "")
+
+
+# DuckDB (RE2) rendering of TOKEN_PATTERN; white space spelled out as the
+# Unicode White_Space set.
+TOKEN_PATTERN_SQL = (
+    r"[가-힣]+|[ㄱ-ㅣ]+|[A-Za-zÀ-ÖØ-öø-ɏ]+(?:'[A-Za-z]+)?|[0-9]+"
+    r"|[^\x{9}-\x{D}\x{85}\p{Z}가-힣ㄱ-ㅣA-Za-zÀ-ÖØ-öø-ɏ0-9]+"
+)
+
+
+def tokens_sql(text: str) -> str:
+    pattern = TOKEN_PATTERN_SQL.replace("'", "''")
+    return f"regexp_extract_all(coalesce({text}, ''), '{pattern}')"
