@@ -96,7 +96,8 @@ def classify_compound(compound: Column, threshold: float = 0.05) -> Column:
 
 # DuckDB renderings of the same parsing rules, used by the SQL statements
 # that restate a job's result over the raw tables.
-_WS_SQL = r"[\x{9}-\x{D}\x{85}\p{Z}]"
+WS_CLASS_SQL = r"[\x{9}-\x{D}\x{85}\p{Z}]"
+_WS_SQL = WS_CLASS_SQL
 
 
 def strip_sql(x: str) -> str:
