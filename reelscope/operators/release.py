@@ -112,7 +112,12 @@ def _mean(total: Column, count: Column) -> Column:
 def title_release_metrics(reviews: DataFrame, catalog: DataFrame,
                           horizons: Sequence[int] = DEFAULT_HORIZONS) -> DataFrame:
     """One row per reviewed title: overall, pre-release and horizon means."""
-    daily = daily_review_sums(reviews)
+    return metrics_from_daily(daily_review_sums(reviews), catalog, horizons)
+
+
+def metrics_from_daily(daily: DataFrame, catalog: DataFrame,
+                       horizons: Sequence[int] = DEFAULT_HORIZONS) -> DataFrame:
+    """Release metrics per title from day-grain sums (see :func:`daily_review_sums`)."""
     totals = daily.groupBy("title").agg(
         F.sum("n").alias("total_n"),
         F.sum("n_rated").alias("total_n_rated"),
@@ -144,7 +149,11 @@ def release_features(reviews: DataFrame, catalog: DataFrame,
     Every listing keeps its own row (repeats included).  A reviewed title
     absent from the catalog gets one row with null catalog columns.
     """
-    metrics = title_release_metrics(reviews, catalog, horizons)
+    return features_from_metrics(title_release_metrics(reviews, catalog, horizons), catalog)
+
+
+def features_from_metrics(metrics: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Attach per-title metrics to every listing; add unlisted reviewed titles."""
     metric_cols = [c for c in metrics.columns if c != "title"]
     c = catalog.alias("c")
     m = metrics.alias("m")
