@@ -16,7 +16,8 @@ LABELLED_CRAWL_TIME = dt.datetime(2023, 11, 25, 16, 0, 0)
 
 
 def crawl_time_literal(when: dt.datetime):
-    return F.lit(when).cast("timestamp_ntz")
+    """A ``TIMESTAMP_NTZ`` literal built from text, so the session time zone plays no part."""
+    return F.lit(when.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def catalog_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
