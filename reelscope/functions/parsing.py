@@ -39,41 +39,40 @@ _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _MAX_OFFSET = 1_000_000
 
 
-def _group(s: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(s, pattern, idx).try_cast("int")
+def _wall_time(s: Column, pattern: str, with_seconds: bool) -> Column:
+    parts = F.regexp_extract_all(s, F.lit("[0-9]+"), 0)
 
+    def part(i: int) -> Column:
+        return F.get(parts, i).try_cast("int")
 
-def _wall_time(s: Column, pattern: str, with_seconds: bool) -> Column:
-    sec = _group(s, pattern, 6) if with_seconds else F.lit(0)
-    ts = F.try_make_timestamp_ntz(
-        _group(s, pattern, 1), _group(s, pattern, 2), _group(s, pattern, 3),
-        _group(s, pattern, 4), _group(s, pattern, 5), sec,
-    )
+    sec = part(5) if with_seconds else F.lit(0)
+    ts = F.try_make_timestamp_ntz(part(0), part(1), part(2), part(3), part(4), sec)
     # make_timestamp rolls a 60th second over into the next minute; reject it.
     return F.when(s.rlike(pattern) & (sec < 60), ts)
 
 
 def parse_review_time(raw: Column, crawled_at: Column,
-                      relative_units: Sequence[tuple[str, str]] = HOURS_AGO) -> Column:
+                      relative_units: Sequence[tuple[str, str]] = HOURS_AGO, stripped: bool = False) -> Column:
     """Displayed review time -> ``TIMESTAMP_NTZ``.
 
     ``N<suffix>`` counts back from ``crawled_at`` in the suffix's unit
     (hours by default); dotted and ISO wall times are taken as they are;
-    anything else is NULL.
+    anything else is NULL.  Pass ``stripped=True`` when ``raw`` already had
+    its edge white space removed.
     """
-    s = strip_ws(raw)
+    s = raw if stripped else strip_ws(raw)
     out = F.coalesce(_wall_time(s, _DOTTED, False), _wall_time(s, _ISO, True))
     for suffix, unit in relative_units:
         pattern = f"^([0-9]{{1,9}}){suffix}$"
         n = F.regexp_extract(s, pattern, 1).try_cast("bigint")
         ago = F.timestamp_add(unit, -n, crawled_at)
-        out = F.when(s.rlike(pattern) & (n <= _MAX_OFFSET), ago).otherwise(out)
+        out = F.when(n.isNotNull() & (n <= _MAX_OFFSET), ago).otherwise(out)
     return out
 
 
-def parse_rating(raw: Column) -> Column:
+def parse_rating(raw: Column, stripped: bool = False) -> Column:
     """Rating text -> DOUBLE when, stripped, it is a finite decimal number."""
-    s = strip_ws(raw)
+    s = raw if stripped else strip_ws(raw)
     return F.when(s.rlike(_DECIMAL), s.try_cast("double"))
 
 

@@ -52,11 +52,11 @@ def lexicon_map(lexicon: DataFrame) -> Column:
 
     The table is size-checked before it is read into the plan.
     """
-    n = lexicon.count()
-    if n > MAX_LEXICON_ENTRIES:
-        raise ValueError(f"lexicon has {n} entries; at most {MAX_LEXICON_ENTRIES} can be inlined")
+    rows = lexicon.select(F.lower("token").alias("token"), "valence", "role").limit(MAX_LEXICON_ENTRIES + 1).collect()
+    if len(rows) > MAX_LEXICON_ENTRIES:
+        raise ValueError(f"lexicon has more than {MAX_LEXICON_ENTRIES} entries, too many to inline")
     entries: dict[str, tuple[float | None, str]] = {}
-    for row in lexicon.select(F.lower("token").alias("token"), "valence", "role").collect():
+    for row in rows:
         if row.token is not None and row.token not in entries:
             entries[row.token] = (row.valence, row.role)
     if not entries:
@@ -74,29 +74,31 @@ def score_texts(df: DataFrame, text_col: str, lexicon: DataFrame,
     """Add ``compound`` and a three-way label for ``text_col`` (null text is '')."""
     lex = lexicon_map(lexicon)
     text = F.coalesce(F.col(text_col), F.lit(""))
+    toks = F.col("__tok")
     with_tokens = df.withColumn("__tok", tokenize(text)).withColumn(
-        "__ent", F.transform(F.col("__tok"), lambda t: F.try_element_at(lex, F.lower(t))))
-    with_tokens = with_tokens.withColumn("__low", F.transform(F.col("__tok"), lambda t: F.lower(t)))
-    ent, low, toks = F.col("__ent"), F.col("__low"), F.col("__tok")
-    has_lower = text.rlike(r"\p{Ll}")
-    first_but = F.array_position(low, "but")
-
-    def prev(i, k):
-        return F.when(i >= k, F.get(ent, i - k))
+        "__ent", F.transform(toks, lambda t: F.try_element_at(lex, F.lower(t))))
+    ent = F.col("__ent")
+    # Per token: its modifier increment (boosters, dampeners) and whether it negates.
+    with_tokens = with_tokens.withColumn(
+        "__mod", F.transform(ent, lambda e: F.when(e["role"].isin("booster", "dampener"), e["valence"]).otherwise(0.0))
+    ).withColumn("__neg", F.transform(ent, lambda e: F.coalesce(e["role"] == "negation", F.lit(False))))
+    with_tokens = with_tokens.withColumn("__has_lower", text.rlike(r"\p{Ll}")).withColumn(
+        "__first_but", F.array_position(F.transform(toks, lambda t: F.lower(t)), "but"))
+    mod, neg = F.col("__mod"), F.col("__neg")
+    has_lower, first_but = F.col("__has_lower"), F.col("__first_but")
 
     def valence(t, i):
         e = F.get(ent, i)
         base = e["valence"]
         sign = F.signum(base)
-        caps = t.rlike(_LATIN_START) & (F.upper(t) == t) & (F.lower(t) != t) & has_lower
+        caps = has_lower & t.rlike(_LATIN_START) & (F.upper(t) == t) & (F.lower(t) != t)
         v = base + F.when(caps, sign * CAPS_INCREMENT).otherwise(0.0)
-        for k, scale in enumerate(BOOSTER_SCALES, start=1):
-            p = prev(i, k)
-            is_mod = p["role"].isin("booster", "dampener")
-            v = v + F.when(is_mod, p["valence"] * sign * scale).otherwise(0.0)
+        boost = F.lit(0.0)
         negated = F.lit(False)
-        for k in range(1, len(BOOSTER_SCALES) + 1):
-            negated = negated | F.coalesce(prev(i, k)["role"] == "negation", F.lit(False))
+        for k, scale in enumerate(BOOSTER_SCALES, start=1):
+            boost = boost + F.coalesce(F.get(mod, i - k), F.lit(0.0)) * scale
+            negated = negated | F.coalesce(F.get(neg, i - k), F.lit(False))
+        v = v + boost * sign
         v = F.when(negated, v * NEGATION_FACTOR).otherwise(v)
         pos = i + 1
         v = (F.when((first_but > 0) & (pos < first_but), v * BEFORE_BUT)
@@ -111,4 +113,4 @@ def score_texts(df: DataFrame, text_col: str, lexicon: DataFrame,
     compound = F.when(F.size("__val") > 0, F.round(s / F.sqrt(s * s + NORMALIZATION_ALPHA), 4)).otherwise(F.lit(0.0))
     out = scored.withColumn(compound_col, compound.cast("double"))
     out = out.withColumn(label_col, classify_compound(F.col(compound_col)))
-    return out.drop("__tok", "__ent", "__low", "__val")
+    return out.drop("__tok", "__ent", "__mod", "__neg", "__has_lower", "__first_but", "__val")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.functions.parsing import label_score, parse_rating, parse_release_date, parse_review_time
+from reelscope.functions.text import strip_ws
 from reelscope.sources.tables import read_table
 
 # The older labelled export was crawled at this instant; its relative
@@ -34,10 +35,21 @@ def labelled_review_facts(spark: SparkSession, tables_dir: str,
 
 
 def review_facts(reviews: DataFrame, crawled_at, sentiment_col: str = "sentiment") -> DataFrame:
-    """Parse raw review rows into ``title, review_time, rating, score``."""
-    return reviews.select(
+    """Parse raw review rows into ``title, review_time, rating, score``.
+
+    The raw fields are stripped once in their own projection, so the parsing
+    expressions read a column instead of repeating the stripping.
+    """
+    stripped = reviews.select(
         F.col("movie_title").alias("title"),
-        parse_review_time(F.col("review_timestamp"), crawled_at).alias("review_time"),
-        parse_rating(F.col("review_rating")).alias("rating"),
+        strip_ws(F.col("review_timestamp")).alias("__time_text"),
+        strip_ws(F.col("review_rating")).alias("__rating_text"),
+        crawled_at.alias("__crawled_at"),
         label_score(F.col(sentiment_col)).alias("score"),
     )
+    return stripped.select(
+        "title",
+        parse_review_time(F.col("__time_text"), F.col("__crawled_at"), stripped=True).alias("review_time"),
+        parse_rating(F.col("__rating_text"), stripped=True).alias("rating"),
+        "score",
+    )
