@@ -95,16 +95,6 @@ def within_horizon(day: Column, at_midnight: Column, release_day: Column, days)
     return (day < edge) | ((day == edge) & at_midnight)
 
 
-def _window_sums(cond: Column, prefix: str) -> list[Column]:
-    m = F.col("n_listings")
-    return [
-        F.sum(F.when(cond, m * F.col("n"))).alias(f"{prefix}_n"),
-        F.sum(F.when(cond, m * F.col("n_rated"))).alias(f"{prefix}_n_rated"),
-        F.sum(F.when(cond, m * F.col("rating_sum"))).alias(f"{prefix}_rating_sum"),
-        F.sum(F.when(cond, m * F.col("score_sum"))).alias(f"{prefix}_score_sum"),
-    ]
-
-
 def _mean(total: Column, count: Column) -> Column:
     return F.when(count > 0, total / count).cast("double")
 
@@ -115,29 +105,48 @@ def title_release_metrics(reviews: DataFrame, catalog: DataFrame,
     return metrics_from_daily(daily_review_sums(reviews), catalog, horizons)
 
 
+def dated_listings(catalog: DataFrame) -> DataFrame:
+    """``title, dates``: each title's distinct release dates with their listing counts."""
+    return listing_dates(catalog).groupBy("title").agg(
+        F.collect_list(F.struct("release_day", "n_listings")).alias("dates"))
+
+
+def _pairs(cond) -> Column:
+    """Number of a day row's listings whose window the row meets (``cond`` on one date entry)."""
+    return F.aggregate(F.coalesce(F.col("dates"), F.array()), F.lit(0).cast("bigint"),
+                       lambda acc, d: acc + F.when(cond(d), d["n_listings"]).otherwise(0))
+
+
 def metrics_from_daily(daily: DataFrame, catalog: DataFrame,
                        horizons: Sequence[int] = DEFAULT_HORIZONS) -> DataFrame:
-    """Release metrics per title from day-grain sums (see :func:`daily_review_sums`)."""
-    totals = daily.groupBy("title").agg(
-        F.sum("n").alias("total_n"),
-        F.sum("n_rated").alias("total_n_rated"),
-        F.sum("rating_sum").alias("total_rating_sum"),
-        F.sum("score_sum").alias("total_score_sum"),
-    )
-    paired = daily.where(F.col("day").isNotNull()).join(listing_dates(catalog), "title")
-    windows = [("before", before_release(F.col("day"), F.col("release_day")))]
-    windows += [
-        (horizon_name(h), within_horizon(F.col("day"), F.col("at_midnight"), F.col("release_day"), h))
-        for h in horizons
-    ]
-    bounded = paired.groupBy("title").agg(*[c for name, cond in windows for c in _window_sums(cond, name)])
+    """Release metrics per title from day-grain sums (see :func:`daily_review_sums`).
+
+    Each day row is joined once to its title's few release dates and told
+    how many (review, listing) pairs it forms per window; one aggregation
+    then yields the totals and all windowed sums, so the review input is
+    read once.
+    """
+    day, mid = F.col("day"), F.col("at_midnight")
+    windows = [("before", lambda d: before_release(day, d["release_day"]))]
+    windows += [(horizon_name(h), (lambda h: lambda d: within_horizon(day, mid, d["release_day"], h))(h))
+                for h in horizons]
+    j = daily.join(dated_listings(catalog), "title", "left")
+    j = j.select("title", "n", "n_rated", "rating_sum", "score_sum",
+                 *[_pairs(cond).alias(f"m_{name}") for name, cond in windows])
+    aggs = [F.sum("n").alias("total_n"), F.sum("n_rated").alias("total_n_rated"),
+            F.sum("rating_sum").alias("total_rating_sum"), F.sum("score_sum").alias("total_score_sum")]
+    for name, _ in windows:
+        m = F.col(f"m_{name}")
+        aggs += [F.sum(m * F.col("n")).alias(f"{name}_n"), F.sum(m * F.col("n_rated")).alias(f"{name}_n_rated"),
+                 F.sum(m * F.col("rating_sum")).alias(f"{name}_rating_sum"),
+                 F.sum(m * F.col("score_sum")).alias(f"{name}_score_sum")]
+    sums = j.groupBy("title").agg(*aggs)
     names = ["total"] + [name for name, _ in windows]
-    joined = totals.join(bounded, "title", "left")
     score_cols = [_mean(F.col(f"{n}_score_sum"), F.col(f"{n}_n")).alias(metric_name("positive_ratio", n))
                   for n in names]
     rating_cols = [_mean(F.col(f"{n}_rating_sum"), F.col(f"{n}_n_rated")).alias(metric_name("rating", n))
                    for n in names]
-    return joined.select("title", *score_cols, *rating_cols)
+    return sums.select("title", *score_cols, *rating_cols)
 
 
 def release_features(reviews: DataFrame, catalog: DataFrame,
