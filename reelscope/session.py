@@ -41,6 +41,7 @@ def local_session(cores: int = 4, shuffle_partitions: int = 4) -> SparkSession:
         .appName("reelscope")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "8g")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
