@@ -78,16 +78,16 @@ def score_texts(df: DataFrame, text_col: str, lexicon: DataFrame,
     with_tokens = df.withColumn("__tok", tokenize(text)).withColumn(
         "__ent", F.transform(toks, lambda t: F.try_element_at(lex, F.lower(t))))
     ent = F.col("__ent")
-    # Per token: its modifier increment (boosters, dampeners) and whether it negates.
-    with_tokens = with_tokens.withColumn(
-        "__mod", F.transform(ent, lambda e: F.when(e["role"].isin("booster", "dampener"), e["valence"]).otherwise(0.0))
-    ).withColumn("__neg", F.transform(ent, lambda e: F.coalesce(e["role"] == "negation", F.lit(False))))
-    with_tokens = with_tokens.withColumn("__has_lower", text.rlike(r"\p{Ll}")).withColumn(
-        "__first_but", F.array_position(F.transform(toks, lambda t: F.lower(t)), "but"))
-    mod, neg = F.col("__mod"), F.col("__neg")
+    has_lower = text.rlike(r"\p{Ll}")
+    # Position (1-based) of the first "but", 0 when there is none; most texts
+    # have none, which a plain text search settles without a pass over tokens.
+    first_but = F.when(text.rlike("(?i)but"), F.array_position(F.transform(toks, lambda t: F.lower(t)), "but")
+                       ).otherwise(F.lit(0))
+    with_tokens = with_tokens.withColumn("__has_lower", has_lower).withColumn("__first_but", first_but)
     has_lower, first_but = F.col("__has_lower"), F.col("__first_but")
 
     def valence(t, i):
+        # Only lexicon words reach the look-back below (the CASE value is lazy).
         e = F.get(ent, i)
         base = e["valence"]
         sign = F.signum(base)
@@ -96,8 +96,9 @@ def score_texts(df: DataFrame, text_col: str, lexicon: DataFrame,
         boost = F.lit(0.0)
         negated = F.lit(False)
         for k, scale in enumerate(BOOSTER_SCALES, start=1):
-            boost = boost + F.coalesce(F.get(mod, i - k), F.lit(0.0)) * scale
-            negated = negated | F.coalesce(F.get(neg, i - k), F.lit(False))
+            p = F.get(ent, i - k)
+            boost = boost + F.when(p["role"].isin("booster", "dampener"), p["valence"] * scale).otherwise(0.0)
+            negated = negated | F.coalesce(p["role"] == "negation", F.lit(False))
         v = v + boost * sign
         v = F.when(negated, v * NEGATION_FACTOR).otherwise(v)
         pos = i + 1
@@ -106,11 +107,18 @@ def score_texts(df: DataFrame, text_col: str, lexicon: DataFrame,
              .otherwise(v))
         return F.when(e["role"] == "word", v)
 
-    scored = with_tokens.withColumn("__val", F.filter(F.transform(toks, valence), lambda x: x.isNotNull()))
-    total = F.aggregate(F.col("__val"), F.lit(0.0), lambda acc, x: acc + x)
+    scored = with_tokens.withColumn("__val", F.transform(toks, valence))
+    vals = F.col("__val")
+    total = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
+    n_words = F.aggregate(vals, F.lit(0), lambda acc, x: acc + F.when(x.isNotNull(), 1).otherwise(0))
     bangs = F.least(F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))), F.lit(MAX_EXCLAMATIONS))
-    s = F.when(total != 0, total + F.signum(total) * EXCLAMATION_INCREMENT * bangs).otherwise(total)
-    compound = F.when(F.size("__val") > 0, F.round(s / F.sqrt(s * s + NORMALIZATION_ALPHA), 4)).otherwise(F.lit(0.0))
+    # Each intermediate is its own column so the token passes run once per row.
+    scored = scored.withColumn("__sum", total).withColumn("__n", n_words)
+    raw = F.col("__sum")
+    scored = scored.withColumn(
+        "__s", F.when(raw != 0, raw + F.signum(raw) * EXCLAMATION_INCREMENT * bangs).otherwise(raw))
+    s = F.col("__s")
+    compound = F.when(F.col("__n") > 0, F.round(s / F.sqrt(s * s + NORMALIZATION_ALPHA), 4)).otherwise(F.lit(0.0))
     out = scored.withColumn(compound_col, compound.cast("double"))
     out = out.withColumn(label_col, classify_compound(F.col(compound_col)))
-    return out.drop("__tok", "__ent", "__mod", "__neg", "__has_lower", "__first_but", "__val")
+    return out.drop("__tok", "__ent", "__has_lower", "__first_but", "__val", "__sum", "__n", "__s")
