@@ -29,6 +29,8 @@ NO_COUNTRY = "국가 정보 없음"
 
 # Relative-time suffixes and their units; "시간전" means "hours ago".
 HOURS_AGO = (("시간전", "HOUR"),)
+# Positions of each unit among make_dt_interval's (days, hours, minutes, seconds).
+_INTERVAL_FIELDS = {"DAY": 0, "HOUR": 1, "MINUTE": 2, "SECOND": 3}
 
 # Absolute display formats: "yyyy. M. d. HH:mm" (optional spaces after the
 # dots, optional final dot) and "yyyy-MM-dd HH:mm:ss".
@@ -43,12 +45,14 @@ def _wall_time(s: Column, pattern: str, with_seconds: bool) -> Column:
     parts = F.regexp_extract_all(s, F.lit("[0-9]+"), 0)
 
     def part(i: int) -> Column:
-        return F.get(parts, i).try_cast("int")
+        # Only read once ``pattern`` matched, so every part is a short digit string.
+        return F.get(parts, i).cast("int")
 
     sec = part(5) if with_seconds else F.lit(0)
     ts = F.try_make_timestamp_ntz(part(0), part(1), part(2), part(3), part(4), sec)
     # make_timestamp rolls a 60th second over into the next minute; reject it.
-    return F.when(s.rlike(pattern) & (sec < 60), ts)
+    matched = s.rlike(pattern)
+    return F.when(matched, F.when(sec < 60, ts))
 
 
 def parse_review_time(raw: Column, crawled_at: Column,
@@ -64,9 +68,13 @@ def parse_review_time(raw: Column, crawled_at: Column,
     out = F.coalesce(_wall_time(s, _DOTTED, False), _wall_time(s, _ISO, True))
     for suffix, unit in relative_units:
         pattern = f"^([0-9]{{1,9}}){suffix}$"
-        n = F.regexp_extract(s, pattern, 1).try_cast("bigint")
-        ago = F.timestamp_add(unit, -n, crawled_at)
-        out = F.when(n.isNotNull() & (n <= _MAX_OFFSET), ago).otherwise(out)
+        # Cast only what the pattern matched (1-9 digits): a failing cast per
+        # row is far slower than the match itself.
+        n = F.regexp_extract(s, pattern, 1).cast("bigint")
+        fields = [F.lit(0), F.lit(0), F.lit(0), F.lit(0)]
+        fields[_INTERVAL_FIELDS[unit]] = n.cast("int")
+        ago = crawled_at - F.make_dt_interval(*fields)
+        out = F.when(s.rlike(pattern), F.when(n <= _MAX_OFFSET, ago)).otherwise(out)
     return out
 
 
