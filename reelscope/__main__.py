@@ -33,13 +33,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir")
     parser.add_argument("out_dir")
     parser.add_argument("--csv", action="store_true", help="write UTF-8 CSV with a header instead of Parquet")
+    parser.add_argument("--replace", action="store_true", help="replace existing output at OUT_DIR")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"reelscope {args.job}").getOrCreate()
     df = find_job(args.job)(spark, args.tables_dir)
+    mode = "overwrite" if args.replace else "errorifexists"
     if args.csv:
-        write_csv(df, args.out_dir)
+        write_csv(df, args.out_dir, mode=mode)
     else:
-        df.write.mode("overwrite").parquet(args.out_dir)
+        df.write.mode(mode).parquet(args.out_dir)
 
 
 if __name__ == "__main__":

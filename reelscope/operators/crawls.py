@@ -33,6 +33,18 @@ def latest_per_comment(reviews: DataFrame) -> DataFrame:
     return best.select("w.r.*")
 
 
+def upsert_comments(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Merge a crawl batch into a current review table by ``comment_id``.
+
+    The rule is a maximum per comment, so applying a batch twice, or
+    batches in any order, gives the same table.
+    """
+    rows = batch.select(*REVIEW_COLUMNS)
+    if current is not None:
+        rows = current.select(*REVIEW_COLUMNS).unionByName(rows)
+    return latest_per_comment(rows)
+
+
 def is_missing_text(contents) -> F.Column:
     return is_blank(contents) | (contents == NO_TEXT)
 

@@ -53,13 +53,13 @@ def annotator_truth_inference(spark: SparkSession, tables_dir: str) -> DataFrame
     return truth
 
 
-def write_annotator_truth(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+def write_annotator_truth(spark: SparkSession, tables_dir: str, out_dir: str, mode: str = "errorifexists") -> dict[str, str]:
     """Write the inferred truths and every annotator's estimated confusion matrix."""
     checkpoint_root(spark)
     truth, confusion = annotations.dawid_skene(_labels(spark, tables_dir))
     paths = {"truth": f"{out_dir}/truth", "confusion": f"{out_dir}/confusion"}
-    truth.write.mode("overwrite").parquet(paths["truth"])
-    confusion.write.mode("overwrite").parquet(paths["confusion"])
+    truth.write.mode(mode).parquet(paths["truth"])
+    confusion.write.mode(mode).parquet(paths["confusion"])
     return paths
 
 

@@ -24,10 +24,10 @@ def catalog_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.current_listings(_catalog(spark, tables_dir))
 
 
-def write_catalog_current(spark: SparkSession, tables_dir: str, current_dir: str | None, out_dir: str) -> str:
+def write_catalog_current(spark: SparkSession, tables_dir: str, current_dir: str | None, out_dir: str, mode: str = "errorifexists") -> str:
     """Upsert the catalog's listings into the current table at ``current_dir`` (if any), writing ``out_dir``."""
     current = spark.read.parquet(current_dir) if current_dir else None
-    catalog.upsert_current(current, _catalog(spark, tables_dir)).write.mode("overwrite").parquet(out_dir)
+    catalog.upsert_current(current, _catalog(spark, tables_dir)).write.mode(mode).parquet(out_dir)
     return out_dir
 
 
@@ -36,15 +36,20 @@ def release_date_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.release_date_history(_catalog(spark, tables_dir))
 
 
+def write_release_date_history(spark: SparkSession, tables_dir: str, out_dir: str, mode: str = "errorifexists") -> str:
+    release_date_history(spark, tables_dir).write.mode(mode).parquet(out_dir)
+    return out_dir
+
+
 def catalog_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every listing with its problems (missing title, bad or missing date, repeats, revisions)."""
     return catalog.listing_issues(_catalog(spark, tables_dir)).select("movie_code", "updated_at", "issues")
 
 
-def write_catalog_quarantine(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+def write_catalog_quarantine(spark: SparkSession, tables_dir: str, out_dir: str, mode: str = "errorifexists") -> str:
     """Write the flagged listings, with their issues, to a quarantine table."""
     flagged = catalog.listing_issues(_catalog(spark, tables_dir)).where(F.size("issues") > 0)
-    flagged.write.mode("overwrite").parquet(out_dir)
+    flagged.write.mode(mode).parquet(out_dir)
     return out_dir
 
 
@@ -86,15 +91,15 @@ def load_catalog_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows
 
 
-def write_catalog_files(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+def write_catalog_files(spark: SparkSession, tables_dir: str, out_dir: str, mode: str = "errorifexists") -> dict[str, str]:
     """Write the encodings, the unioned title catalog and the rejected files below ``out_dir``."""
     catalog_files.enable_code_pages(spark)
     files = read_table(spark, tables_dir, "catalog_files")
     paths = {n: f"{out_dir}/{n}" for n in ("encodings", "title_catalog", "rejected_files")}
-    catalog_files.file_encodings(files).write.mode("overwrite").parquet(paths["encodings"])
+    catalog_files.file_encodings(files).write.mode(mode).parquet(paths["encodings"])
     rows, rejected = catalog_files.parse_catalog_files(files)
-    rows.write.mode("overwrite").parquet(paths["title_catalog"])
-    rejected.write.mode("overwrite").parquet(paths["rejected_files"])
+    rows.write.mode(mode).parquet(paths["title_catalog"])
+    rejected.write.mode(mode).parquet(paths["rejected_files"])
     return paths
 
 

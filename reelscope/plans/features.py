@@ -23,9 +23,9 @@ def release_features(spark: SparkSession, tables_dir: str, crawl_time=LABELLED_C
     return out.orderBy(F.asc_nulls_last("title"))
 
 
-def write_release_features(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+def write_release_features(spark: SparkSession, tables_dir: str, out_dir: str, mode: str = "errorifexists") -> str:
     """Write the release features as UTF-8 CSV with a header, replacing earlier output."""
-    return write_csv(release_features(spark, tables_dir), out_dir)
+    return write_csv(release_features(spark, tables_dir), out_dir, mode=mode)
 
 
 def release_horizon_means(spark: SparkSession, tables_dir: str, horizons=(3, 7, 14, 21)) -> DataFrame:

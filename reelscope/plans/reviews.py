@@ -51,8 +51,8 @@ def label_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentiment.score_texts(r, "review_contents", lex)
 
 
-def write_labelled_reviews(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
-    label_reviews(spark, tables_dir).write.mode("overwrite").parquet(out_dir)
+def write_labelled_reviews(spark: SparkSession, tables_dir: str, out_dir: str, mode: str = "errorifexists") -> str:
+    label_reviews(spark, tables_dir).write.mode(mode).parquet(out_dir)
     return out_dir
 
 
@@ -64,14 +64,14 @@ def reviews_to_release_features(spark: SparkSession, tables_dir: str) -> DataFra
     return out.orderBy(F.asc_nulls_last("title"))
 
 
-def write_reviews_to_release_features(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+def write_reviews_to_release_features(spark: SparkSession, tables_dir: str, out_dir: str, mode: str = "errorifexists") -> str:
     """Write the labelled reviews (Parquet) and then the features (CSV) below ``out_dir``."""
     labelled_path = f"{out_dir}/labelled_reviews"
-    write_labelled_reviews(spark, tables_dir, labelled_path)
+    write_labelled_reviews(spark, tables_dir, labelled_path, mode)
     labelled = spark.read.parquet(labelled_path)
     facts = review_facts(labelled, F.col("crawled_at"))
     feats = rel.release_features(facts, catalog_listings(spark, tables_dir)).orderBy(F.asc_nulls_last("title"))
-    return write_csv(feats, f"{out_dir}/release_features")
+    return write_csv(feats, f"{out_dir}/release_features", mode=mode)
 
 
 def merge_review_crawls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,6 +79,13 @@ def merge_review_crawls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crawls.latest_per_comment(_reviews(spark, tables_dir))
 
 
+def write_merge_review_crawls(spark: SparkSession, tables_dir: str, current_dir: str | None, out_dir: str, mode: str = "errorifexists") -> str:
+    """Upsert the crawl into the review table at ``current_dir`` (if any), writing the result to ``out_dir``."""
+    current = spark.read.parquet(current_dir) if current_dir else None
+    crawls.upsert_comments(current, _reviews(spark, tables_dir)).write.mode(mode).parquet(out_dir)
+    return out_dir
+
+
 def review_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Comments whose text changed between crawls."""
     return crawls.text_versions(_reviews(spark, tables_dir))
@@ -90,11 +97,11 @@ def quarantine_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.select("comment_id", "crawled_at", "reasons", "clean")
 
 
-def write_quarantine(spark: SparkSession, tables_dir: str, clean_dir: str, quarantine_dir: str) -> None:
+def write_quarantine(spark: SparkSession, tables_dir: str, clean_dir: str, quarantine_dir: str, mode: str = "errorifexists") -> None:
     """Write clean rows to the review table and the rest, with reasons, to a quarantine table."""
     q = crawls.quarantine_reasons(_reviews(spark, tables_dir))
-    q.where("clean").drop("reasons", "clean").write.mode("overwrite").parquet(clean_dir)
-    q.where("NOT clean").drop("clean").write.mode("overwrite").parquet(quarantine_dir)
+    q.where("clean").drop("reasons", "clean").write.mode(mode).parquet(clean_dir)
+    q.where("NOT clean").drop("clean").write.mode(mode).parquet(quarantine_dir)
 
 
 # DuckDB statements restating the jobs above over the raw tables.

@@ -14,10 +14,14 @@ from pyspark.sql import types as T
 _CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8"}
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Write ``df`` as UTF-8 CSV with a header, replacing earlier output at ``path``."""
+def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> str:
+    """Write ``df`` as UTF-8 CSV with a header.
+
+    By default an existing ``path`` is an error; pass ``mode="overwrite"`` to
+    replace earlier output there deliberately.
+    """
     out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite").options(**_CSV_OPTIONS)
+    (out.write.mode(mode).options(**_CSV_OPTIONS)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .csv(path))
     return path

@@ -57,3 +57,16 @@ def test_catalog_history_and_current(spark):
     assert hist == [("m1", "20231101", t1, t2, False), ("m1", "20231201", t2, None, True), ("m2", None, t1, None, True)]
     twice = catalog.upsert_current(catalog.upsert_current(None, df), df)
     assert sorted(map(repr, twice.collect())) == sorted(map(repr, catalog.current_listings(df).collect()))
+
+
+def test_comment_upsert_is_idempotent(spark):
+    from reelscope.operators import crawls
+    t1, t2 = dt.datetime(2023, 11, 25, 16), dt.datetime(2023, 11, 26, 16)
+    rows = [(1, "l", "A", "old", "5", "1시간전", t1), (1, "l", "A", "new", "5", "1시간전", t2),
+            (2, "l", "A", None, "5", "1시간전", t1), (2, "l", "A", "x", "5", "1시간전", t1)]
+    df = spark.createDataFrame(rows, "comment_id long, link string, movie_title string, review_contents string, "
+                                     "review_rating string, review_timestamp string, crawled_at timestamp_ntz")
+    once = crawls.upsert_comments(None, df)
+    twice = crawls.upsert_comments(once, df)
+    assert sorted((r.comment_id, r.review_contents) for r in once.collect()) == [(1, "new"), (2, "x")]
+    assert sorted(map(repr, twice.collect())) == sorted(map(repr, once.collect()))
