@@ -100,3 +100,23 @@ TOKEN_PATTERN_SQL = (
 def tokens_sql(text: str) -> str:
     pattern = TOKEN_PATTERN_SQL.replace("'", "''")
     return f"regexp_extract_all(coalesce({text}, ''), '{pattern}')"
+
+
+def default_if_absent(c: Column, placeholder: str) -> Column:
+    """The crawler's placeholder text for a missing element (an empty element stays empty)."""
+    return F.coalesce(c, F.lit(placeholder))
+
+
+def absolute_url(href: Column, origin: str) -> Column:
+    """Site origin followed by a relative link; NULL without a link."""
+    return F.when(href.isNotNull(), F.concat(F.lit(origin), href))
+
+
+def rewrite_url(url: Column, old: str, new: str) -> Column:
+    """Replace every literal occurrence of ``old`` (no regular expression), e.g. film page -> ratings page."""
+    return F.replace(url, F.lit(old), F.lit(new))
+
+
+def join_tokens(tokens: Column) -> Column:
+    """Tokens joined with single spaces."""
+    return F.array_join(tokens, " ")

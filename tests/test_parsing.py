@@ -43,3 +43,12 @@ def test_release_dates(spark):
     df = spark.createDataFrame([(v,) for v in values], "raw string")
     got = [r.x for r in df.select(parse_release_date(F.col("raw")).alias("x")).collect()]
     assert got == [dt.date(2023, 11, 1)] + [None] * 7
+
+
+def test_small_column_functions(spark):
+    from reelscope.functions.text import absolute_url, default_if_absent, join_tokens, rewrite_url, strip_ws
+    df = spark.createDataFrame([("/m?main?x", None, " 　a \n")], "h string, p string, s string")
+    r = df.select(absolute_url(F.col("h"), "https://x").alias("a"), rewrite_url(F.col("h"), "main?", "grade?").alias("b"),
+                  default_if_absent(F.col("p"), "평점 없음").alias("c"), strip_ws(F.col("s")).alias("d"),
+                  join_tokens(F.array(F.lit("a"), F.lit("b"))).alias("e"), absolute_url(F.col("p"), "x").alias("f")).first()
+    assert tuple(r) == ("https://x/m?main?x", "/m?grade?x", "평점 없음", "a", "a b", None)
