@@ -1,4 +1,7 @@
-"""Approximate, sampled and similarity jobs against exact brute-force answers on built rows."""
+"""Approximate, sampled and similarity jobs against exact brute-force answers on built rows.
+
+All rows here are generated for the test.
+"""
 
 import itertools
 import random

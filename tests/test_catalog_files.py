@@ -9,6 +9,7 @@ from reelscope.operators import catalog
 from reelscope.sources import catalog_files
 from reelscope.sources.csv_io import read_csv, write_csv
 
+# A catalog file made up for the test, written below in several encodings.
 TEXT = '영화명,개봉일,제작연도\r\n똠방각하,20231101,1990\r\n"a ""b""\nc",20231102,x\r\n\r\n'
 
 

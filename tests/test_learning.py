@@ -45,6 +45,7 @@ def test_rating_predictor_beats_the_mean(spark, tables, tmp_path):
 
 
 def test_em_recovers_truth_from_noisy_annotators(spark):
+    # Annotators and their votes are simulated for the test.
     rnd = random.Random(4)
     labels = ["긍정적", "부정적", "중립적"]
     truth = {c: rnd.choice(labels) for c in range(300)}

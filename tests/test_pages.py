@@ -11,6 +11,7 @@ from reelscope.sources import snapshots
 
 T0 = dt.datetime(2023, 11, 20, 10, 0)
 
+# The pages below are made up for the test.
 REVIEW_PAGE = """<ul><li id="c1"><div class="ratings rating_10">10</div><p class="desc_txt"> good <b>fun</b> &amp; more </p><span class="txt_date">3시간전</span></li>
 <li id="c2"><div class="ratings">4</div><span class="txt_date">2023. 11. 05. 09:07</span></li>
 <li id="c3"><div class="ratings">7</div><p class="desc_txt"></p><span class="txt_date">15분전</span></li>

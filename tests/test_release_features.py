@@ -11,6 +11,7 @@ from reelscope.functions.parsing import parse_release_date
 
 CRAWL = dt.datetime(2023, 11, 25, 16, 0, 0)
 
+# Catalog listings and reviews below are made up for the test.
 CATALOG = [("A", "20231101"), ("B", "20231120"), ("C", "20231001"), ("D", None),
            ("E", "20231101"), ("E", "20231110")]
 

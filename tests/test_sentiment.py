@@ -9,6 +9,7 @@ from hypothesis import given, settings, strategies as st
 from reelscope.functions.text import tokenize
 from reelscope.operators import sentiment
 
+# A small lexicon and texts made up for the test.
 LEXICON = [("good", 2.0, "word"), ("bad", -2.0, "word"), ("great", 2.9, "word"), ("최고", 2.7, "word"),
            ("very", 0.293, "booster"), ("좀", -0.293, "dampener"), ("not", None, "negation"),
            ("안", None, "negation"), ("보통", 0.1, "word")]
