@@ -68,3 +68,23 @@ def test_em_recovers_truth_from_noisy_annotators(spark):
     diag = {r.annotator: r.p for r in conf.where(F.col("true_label") == F.col("given_label"))
             .groupBy("annotator").agg(F.avg("p").alias("p")).collect()}
     assert diag["good1"] > diag["noisy"] and diag["good2"] > diag["noisy"]
+
+
+def test_pairwise_kappa_matches_hand_computation(spark):
+    # Votes made up for the test; "c" relabels comment 0, and only its latest label counts.
+    labels = ["긍정적", "부정적", "중립적"]
+    t0, t1 = dt.datetime(2023, 12, 1), dt.datetime(2023, 12, 2)
+    a = [labels[i % 3] for i in range(12)]
+    b = [labels[(i + (i % 4 == 0)) % 3] for i in range(12)]
+    rows = [(i, "a", a[i], t0) for i in range(12)] + [(i, "b", b[i], t0) for i in range(12)]
+    rows += [(0, "c", labels[1], t0), (0, "c", labels[0], t1)]
+    df = spark.createDataFrame(rows, "comment_id long, annotator string, sentiment string, labelled_at timestamp_ntz")
+    got = {(r.a, r.b): r for r in annotations.pairwise_agreement(df, min_shared=10).collect()}
+    assert set(got) == {("a", "b")}
+    agree = sum(x == y for x, y in zip(a, b)) / 12
+    pe = sum((a.count(k) / 12) * (b.count(k) / 12) for k in labels)
+    assert got[("a", "b")].n_shared == 12
+    assert got[("a", "b")].agreement == pytest.approx(agree)
+    assert got[("a", "b")].kappa == pytest.approx((agree - pe) / (1 - pe))
+    votes = {r.annotator: r.label for r in annotations.latest_votes(df).where("comment_id = 0").collect()}
+    assert votes["c"] == labels[0]
