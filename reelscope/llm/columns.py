@@ -25,3 +25,9 @@ def lower_a_to_z(text: Column) -> Column:
 
 def sha256_hex(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
+
+
+def stored(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder and read it back, so that later steps start from the files."""
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

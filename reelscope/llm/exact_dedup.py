@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm.columns import lower_a_to_z, sha256_hex
+from reelscope.llm.columns import lower_a_to_z, sha256_hex, stored
 from reelscope.session import fresh_dir
 
 BUCKET_CAPACITY = 1_000_000
@@ -64,8 +64,8 @@ def bucket_directory(entries: DataFrame, capacity: int = BUCKET_CAPACITY) -> lis
     return sorted(done)
 
 
-def write_index(entries: DataFrame, path: str, capacity: int = BUCKET_CAPACITY) -> list[str]:
-    """Store entries as one folder per bucket below ``path`` (which must be new); returns the bucket names.
+def write_index(entries: DataFrame, path: str, capacity: int = BUCKET_CAPACITY) -> DataFrame:
+    """Store entries as one folder per bucket below ``path`` (which must be new) and read them back.
 
     Owner tasks take ranges of keys, so a bucket is written by few tasks and a
     large one by several.
@@ -76,8 +76,7 @@ def write_index(entries: DataFrame, path: str, capacity: int = BUCKET_CAPACITY)
              for b in buckets for i in range(1 << (depth - len(b)))]
     directory = entries.sparkSession.createDataFrame(cells, "cell string, bucket string")
     placed = entries.withColumn("cell", key_prefix(F.col("key"), depth)).join(directory, "cell").drop("cell")
-    placed.repartitionByRange("key").sortWithinPartitions("bucket", "key").write.partitionBy("bucket").parquet(path)
-    return buckets
+    return stored(placed.repartitionByRange("key").sortWithinPartitions("bucket", "key"), path, "bucket")
 
 
 def group_documents(docs: DataFrame, entries: DataFrame) -> DataFrame:
@@ -94,9 +93,8 @@ def group_documents(docs: DataFrame, entries: DataFrame) -> DataFrame:
 def index_documents(spark: SparkSession, docs: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
     """Build the index of ``docs`` in the shared folder and return its stored entries."""
     folder = fresh_dir(spark, "text-index")
-    text_entries(docs).write.parquet(f"{folder}/entries")
-    write_index(spark.read.parquet(f"{folder}/entries"), f"{folder}/buckets", capacity)
-    return spark.read.parquet(f"{folder}/buckets").drop("bucket")
+    entries = stored(text_entries(docs), f"{folder}/entries")
+    return write_index(entries, f"{folder}/buckets", capacity).drop("bucket")
 
 
 def find_exact_duplicates(spark: SparkSession, docs: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:

@@ -35,6 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelscope.llm.columns import stored
 from reelscope.llm.hashing import mix, word_shingles
 from reelscope.operators.graph import connected_components
 from reelscope.session import fresh_dir
@@ -179,18 +180,16 @@ def group_near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5,
     per cent similarity reach, directly or through other documents.
     """
     folder = fresh_dir(spark, "near-duplicates")
-    sketch_documents(docs, width, percent).write.parquet(f"{folder}/sketches")
-    sketches = spark.read.parquet(f"{folder}/sketches")
-    candidate_cells(sketches).write.parquet(f"{folder}/cells")
-    cells = spark.read.parquet(f"{folder}/cells")
+    sketches = stored(sketch_documents(docs, width, percent), f"{folder}/sketches")
+    cells = stored(candidate_cells(sketches), f"{folder}/cells")
     # One document speaks for all with its set; only the texts of candidates are fetched.
     speakers = (sketches.join(cells.select("set_key").distinct(), "set_key", "left_semi").groupBy("set_key")
                 .agg(F.min(F.struct("doc_id", "text_key", "registers")).alias("s")).select("set_key", "s.*"))
     texts = (docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_key"), "text")
              .join(speakers, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key")))
              .select("set_key", "registers", "text"))
-    verified_links(cells.join(texts, "set_key"), width, percent).write.parquet(f"{folder}/links")
-    groups = connected_components(spark.read.parquet(f"{folder}/links"), "a", "b")
+    links = stored(verified_links(cells.join(texts, "set_key"), width, percent), f"{folder}/links")
+    groups = connected_components(links, "a", "b")
     named = sketches.select("doc_id", "text_key", "n_shingles", "set_key").join(
         groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))

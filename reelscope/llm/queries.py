@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm import bpe, exact_dedup, mixing, near_dedup, quality, toxicity, url_filter
+from reelscope.llm import bpe, exact_dedup, mixing, near_dedup, quality, repeats, topk_search, toxicity, url_filter
 from reelscope.llm.columns import read_corpus_table
 from reelscope.llm.url_filter import ALLOW, BLOCK, UrlRule
 
@@ -21,6 +21,22 @@ def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.find_exact_duplicates(spark, read_corpus_table(spark, tables_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that repeat anywhere."""
+    cleaned = repeats.remove_repeats(spark, read_corpus_table(spark, tables_dir, "documents"))
+    length = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return cleaned.select("doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
+                          F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 highest-scoring other vectors for every twentieth vector, on whole-number components."""
+    usable = topk_search.usable_vectors(read_corpus_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+    vectors = usable.select("id", topk_search.quantised(F.col("vector")).alias("vector"))
+    found = topk_search.top_k(vectors, vectors.where("id % 20 = 0"), 20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("bigint").alias("score"))
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the least document id that links of 85 % similarity (three-word shingles) reach."""
     groups = near_dedup.group_near_duplicates(spark, read_corpus_table(spark, tables_dir, "documents"), 3, 85)
