@@ -10,15 +10,16 @@ start at anchors, about one in eighty, are what the arrays hold, ordered by the
 hash of their leading bytes, which puts equal beginnings side by side.
 
 New batches of documents get an array of their own.  It is merge-joined with
-the arrays of earlier batches to find anchors that occur twice, and then two
+the arrays of earlier batches to find anchored suffixes that begin alike, and then two
 arrays of the same number of batches merge into one, as carrying does in
 binary counting.  So an array is rewritten only logarithmically often.
 
-Windows around repeated anchors are then decided exactly.  Windows that share
-an anchor form a zone; zones equal as a whole are settled by one count, and
-only where different zones share an anchor are the single windows counted.
-Everything is counted by key with partial sums on the map side, so a passage
-in a third of all documents weighs no more than a rare one.
+Windows around repeated anchors are then decided exactly.  Neighbouring windows
+with one anchor form a piece.  Equal pieces repeat as a whole and are settled by
+one count.  Only where different pieces have the same core (the bytes that all
+their windows share) are they cut smaller, down to single windows.  Everything
+is counted by key with partial sums on the map side, so a passage in a third of
+all documents weighs no more than a rare one.
 
 Defined results for odd input: null text is empty; a text shorter than
 ``length`` keeps everything; rows repeated with the same id and text repeat
@@ -33,7 +34,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.llm.columns import stored
@@ -41,8 +42,9 @@ from reelscope.llm.hashing import PrefixHash, mix, to_bytes
 from reelscope.session import fresh_dir
 
 REPEAT_BYTES = 200
-ANCHOR_BYTES = 48
-BATCHES = 4
+ANCHOR_BYTES = 32
+PIECE_WINDOWS = (16, 1)
+BATCHES = 2
 _PLACE_BITS = np.uint64(32)
 _PLACE_MASK = np.uint64((1 << 32) - 1)
 
@@ -60,39 +62,65 @@ def window_anchors(sums: PrefixHash, length: int) -> np.ndarray:
     return (least & _PLACE_MASK).astype(np.int64)
 
 
-def find_zones(text: str | None, length: int) -> tuple[np.ndarray, ...]:
-    """``anchor, zone, start, width``: runs of windows with one anchor, with hashes of the anchor and the whole run."""
+def cut_pieces(sums: PrefixHash, start: np.ndarray, width: np.ndarray, lead: np.ndarray, windows: int,
+               length: int) -> tuple[np.ndarray, ...]:
+    """Cut runs of windows at every ``windows``-th place before their anchor.
+
+    ``lead`` is the way from a run's first window to its anchor.  Returns the
+    run each piece is from, with ``core, whole, start, width, lead`` of the piece.
+    """
+    first, last = lead // windows, (lead - width + 1) // windows
+    count = first - last + 1
+    run = np.repeat(np.arange(len(start)), count)
+    cell = first[run] - (np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count))
+    own_lead = np.minimum(lead[run], cell * windows + windows - 1)
+    own_width = own_lead - np.maximum((lead - width + 1)[run], cell * windows) + 1
+    own_start = (start + lead)[run] - own_lead
+    from_here = (start + lead)[run] - cell * windows
+    core = mix(sums.spans(from_here, from_here - windows + 1 + length) + mix(cell.astype(np.uint64)))
+    whole = mix(sums.spans(own_start, own_start + own_width - 1 + length) + mix((own_lead << 20 | own_width).astype(np.uint64)))
+    return run, core.view(np.int64), whole.view(np.int64), own_start, own_width, own_lead
+
+
+def anchored_runs(text: str | None, length: int) -> tuple[np.ndarray, ...]:
+    """``core, whole, start, width, lead`` of the runs of windows that share an anchor; the core is the anchor's bytes."""
     data = to_bytes(text)
     if len(data) < length:
-        empty = np.zeros(0, dtype=np.int64)
-        return empty, empty, empty, empty
+        return (np.zeros(0, dtype=np.int64),) * 5
     sums = PrefixHash(data)
     places = window_anchors(sums, length)
     start = np.concatenate([[0], np.flatnonzero(np.diff(places)) + 1])
     width = np.diff(np.append(start, len(places)))
     place = places[start]
-    anchor = mix(sums.spans(place, place + ANCHOR_BYTES))
-    zone = mix(sums.spans(start, start + width - 1 + length) + mix((place - start << 20 | width).astype(np.uint64)))
-    return anchor.view(np.int64), zone.view(np.int64), start, width
+    core = mix(sums.spans(place, place + ANCHOR_BYTES))
+    whole = mix(sums.spans(start, start + width - 1 + length) + mix((place - start << 20 | width).astype(np.uint64)))
+    return core.view(np.int64), whole.view(np.int64), start, width, place - start
 
 
-def zone_table(docs: DataFrame, length: int, batches: int) -> DataFrame:
-    """Zones of all documents: ``doc_id, text_key, batch, anchor, zone, start, width``."""
+PIECE_COLUMNS = "core bigint, whole bigint, start int, width int, lead int"
+_PIECE_TYPES = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
+
+
+def _piece_batch(own: pa.RecordBatch, columns: list[np.ndarray]) -> pa.RecordBatch:
+    arrays = [pa.array(c, kind) for c, kind in zip(columns, _PIECE_TYPES)]
+    return pa.RecordBatch.from_arrays([*own.columns, *arrays], names=[*own.schema.names, "core", "whole", "start", "width", "lead"])
+
+
+def run_table(docs: DataFrame, length: int, batches: int) -> DataFrame:
+    """Anchored runs of all documents, each with the batch its text belongs to."""
     def work(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             texts = part.column("text").to_pylist()
             for first in range(0, len(texts), 500):
-                found = [find_zones(text, length) for text in texts[first : first + 500]]
+                found = [anchored_runs(text, length) for text in texts[first : first + 500]]
                 rows = np.repeat(np.arange(first, first + len(found)), [len(f[0]) for f in found])
                 own = part.select(["doc_id", "text_key", "batch"]).take(pa.array(rows))
-                columns = [pa.array(np.concatenate(c), kind) for c, kind in
-                           zip(zip(*found), (pa.int64(), pa.int64(), pa.int32(), pa.int32()))]
-                yield pa.RecordBatch.from_arrays([*own.columns, *columns], names=[*own.schema.names, "anchor", "zone", "start", "width"])
+                yield _piece_batch(own, [np.concatenate(c) for c in zip(*found)])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     key = F.xxhash64("text")
     return docs.select("doc_id", key.alias("text_key"), F.pmod(key, F.lit(batches)).cast("int").alias("batch"), "text").mapInArrow(
-        work, f"doc_id {kind}, text_key bigint, batch int, anchor bigint, zone bigint, start int, width int")
+        work, f"doc_id {kind}, text_key bigint, batch int, {PIECE_COLUMNS}")
 
 
 class SuffixArrayFamily:
@@ -103,77 +131,75 @@ class SuffixArrayFamily:
         self.levels: list[tuple[int, DataFrame]] = []
         self.written = 0
 
-    def _store(self, anchors: DataFrame, name: str) -> DataFrame:
+    def _store(self, cores: DataFrame, name: str) -> DataFrame:
         self.written += 1
-        return stored(anchors.sortWithinPartitions("anchor"), f"{self.folder}/{name}-{self.written}")
+        return stored(cores.sortWithinPartitions("core"), f"{self.folder}/{name}-{self.written}")
 
     def add(self, batch: DataFrame) -> DataFrame:
-        """Index a batch of zones; returns those of its anchors that occur more than once by now."""
-        array = self._store(batch.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")), "array")
-        repeated = array.where("n > 1").select("anchor")
+        """Index a batch of zones; returns those of its cores that occur more than once by now."""
+        array = self._store(batch.groupBy("core").agg(F.count(F.lit(1)).alias("n")), "array")
+        repeated = array.where("n > 1").select("core")
         for _, level in self.levels:
-            repeated = repeated.union(array.join(level, "anchor", "left_semi").select("anchor"))
+            repeated = repeated.union(array.join(level, "core", "left_semi").select("core"))
         matches = self._store(repeated, "matches")
         size = 1
         while self.levels and self.levels[-1][0] == size:
             both = array.union(self.levels.pop()[1])
-            array, size = self._store(both.groupBy("anchor").agg(F.sum("n").alias("n")), "array"), 2 * size
+            array, size = self._store(both.groupBy("core").agg(F.sum("n").alias("n")), "array"), 2 * size
         self.levels.append((size, array))
         return matches
 
 
-def single_windows(docs: DataFrame, zones: DataFrame, length: int) -> DataFrame:
-    """Every window of the given zones: ``window`` (hash), ``doc_id, text_key, start``, and the zone's ``lone``."""
-    per_text = zones.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "width", "lone")).alias("zones"))
+def same_text() -> Column:
+    return F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
 
-    def work(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            for row, (text, zones) in enumerate(zip(part.column("text").to_pylist(), part.column("zones").to_pylist())):
-                first = np.array([z["start"] for z in zones], dtype=np.int64)
-                width = np.array([z["width"] for z in zones], dtype=np.int64)
-                lone = np.repeat(np.array([z["lone"] for z in zones]), width)
-                start = np.repeat(first - np.cumsum(width) + width, width) + np.arange(width.sum())
-                window = mix(PrefixHash(to_bytes(text)).spans(start, start + length)).view(np.int64)
-                own = part.select(["doc_id", "text_key"]).take(pa.array(np.full(len(start), row)))
-                yield pa.RecordBatch.from_arrays(
-                    [*own.columns, pa.array(window), pa.array(start, pa.int32()), pa.array(lone)],
-                    names=["doc_id", "text_key", "window", "start", "lone"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return with_texts(docs, per_text, "inner").dropDuplicates(["doc_id", "text_key"]).select(
-        "doc_id", "text_key", "text", "zones").mapInArrow(
-        work, f"doc_id {kind}, text_key bigint, window bigint, start int, lone boolean")
+def smaller_pieces(texts: DataFrame, pieces: DataFrame, windows: int, length: int) -> DataFrame:
+    """Pieces cut from larger ones, with their ``lone`` mark."""
+    per_text = pieces.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "width", "lead", "lone")).alias("pieces"))
 
+    def work(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            for row, (text, own) in enumerate(zip(part.column("text").to_pylist(), part.column("pieces").to_pylist())):
+                given = [np.array([p[name] for p in own], dtype=np.int64) for name in ("start", "width", "lead")]
+                run, *columns = cut_pieces(PrefixHash(to_bytes(text)), *given, windows, length)
+                keys = part.select(["doc_id", "text_key"]).take(pa.array(np.full(len(run), row)))
+                lone = np.array([p["lone"] for p in own])[run]
+                yield _piece_batch(keys.append_column("lone", pa.array(lone)), columns)
 
-def with_texts(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """Documents joined with what was found for their id and text."""
-    own = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    other = found.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
-    return own.join(other, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), how).drop("_id", "_key")
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.join(per_text.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"}), same_text()).select(
+        "doc_id", "text_key", "text", "pieces").mapInArrow(work, f"doc_id {kind}, text_key bigint, lone boolean, {PIECE_COLUMNS}")
 
 
 def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = REPEAT_BYTES, batches: int = BATCHES) -> DataFrame:
     """``(doc_id, text_key, spans)``: ranges ``(start, end)`` of bytes, possibly overlapping, that repeat elsewhere."""
     folder = fresh_dir(spark, "repeats")
-    zones = stored(zone_table(docs, length, batches), f"{folder}/zones", "batch")
+    runs = stored(run_table(docs, length, batches), f"{folder}/runs", "batch")
     family = SuffixArrayFamily(spark)
-    matches = [family.add(zones.where(F.col("batch") == b)) for b in range(batches)]
+    matches = [family.add(runs.where(F.col("batch") == b)) for b in range(batches)]
     repeated = reduce(DataFrame.union, matches).distinct()
-    candidates = stored(zones.drop("batch").join(repeated, "anchor", "left_semi"), f"{folder}/candidates")
-
-    place = F.struct("doc_id", "text_key", "start", "width")
-    kinds = stored(candidates.groupBy("anchor", "zone").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("at")),
-                   f"{folder}/kinds")
-    mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    open_zones = kinds.join(mixed, "anchor", "left_semi").select("at.*", (F.col("n") == 1).alias("lone"))
-    windows = stored(single_windows(docs, open_zones, length), f"{folder}/windows")
-    twice = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-
-    whole = candidates.join(kinds.where("n > 1"), ["anchor", "zone"], "left_semi").select(
-        "doc_id", "text_key", "start", (F.col("start") + F.col("width") - 1 + length).alias("end"))
-    single = windows.where("lone").join(twice, "window", "left_semi").select(
-        "doc_id", "text_key", "start", (F.col("start") + length).alias("end"))
-    return whole.union(single).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    pieces = stored(runs.drop("batch").join(repeated, "core", "left_semi").withColumn("lone", F.lit(True)), f"{folder}/pieces")
+    texts, spans = None, []
+    for windows in (*PIECE_WINDOWS, None):
+        place = F.struct("doc_id", "text_key", "start", "width", "lead", "lone")
+        kinds = stored(pieces.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("at")),
+                       f"{folder}/kinds-{windows}")
+        spans.append(pieces.where("lone").join(kinds.where("n > 1"), ["core", "whole"], "left_semi").select(
+            "doc_id", "text_key", "start", (F.col("start") + F.col("width") - 1 + length).alias("end")))
+        if windows is None:
+            break
+        # One piece of each kind goes on; those of a settled kind only serve to find their like.
+        several = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+        unsettled = stored(kinds.join(several, "core", "left_semi").select(
+            "at.doc_id", "at.text_key", "at.start", "at.width", "at.lead", (F.col("at.lone") & (F.col("n") == 1)).alias("lone")),
+            f"{folder}/unsettled-{windows}")
+        if texts is None:
+            wanted = unsettled.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+            texts = stored(docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").join(wanted, same_text(), "left_semi")
+                           .dropDuplicates(["doc_id", "text_key"]), f"{folder}/texts")
+        pieces = stored(smaller_pieces(texts, unsettled, windows, length), f"{folder}/pieces-{windows}")
+    return reduce(DataFrame.union, spans).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def merge_spans(spans: list[dict]) -> list[tuple[int, int]]:
@@ -206,6 +232,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = REPEAT_BY
                  pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
                 names=["doc_id", "kept", "n_bytes", "removed"])
 
-    found = with_texts(docs, repeated_spans(spark, docs, length, batches), "left")
+    spans = repeated_spans(spark, docs, length, batches).withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
+    found = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").join(spans, same_text(), "left")
     return found.select("doc_id", "text", "spans").mapInArrow(
         work, f"doc_id {kind}, kept binary, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>")
