@@ -9,10 +9,10 @@ equal anchors, and neighbouring windows mostly share one.  The suffixes that
 start at anchors, about one in eighty, are what the arrays hold, ordered by the
 hash of their leading bytes, which puts equal beginnings side by side.
 
-New batches of documents get an array of their own.  It is merge-joined with
-the arrays of earlier batches to find anchored suffixes that begin alike, and then two
-arrays of the same number of batches merge into one, as carrying does in
-binary counting.  So an array is rewritten only logarithmically often.
+A new batch of documents gets an array of its own.  It is scanned against the
+arrays of earlier batches for suffixes that begin alike, and arrays of the same
+number of batches merge into one, as carrying does in binary counting.  So an
+entry is rewritten only logarithmically often.
 
 Windows around repeated anchors are then decided exactly.  Neighbouring windows
 with one anchor form a piece.  Equal pieces repeat as a whole and are settled by
@@ -131,21 +131,21 @@ class SuffixArrayFamily:
         self.levels: list[tuple[int, DataFrame]] = []
         self.written = 0
 
-    def _store(self, cores: DataFrame, name: str) -> DataFrame:
-        self.written += 1
-        return stored(cores.sortWithinPartitions("core"), f"{self.folder}/{name}-{self.written}")
-
     def add(self, batch: DataFrame) -> DataFrame:
-        """Index a batch of zones; returns those of its cores that occur more than once by now."""
-        array = self._store(batch.groupBy("core").agg(F.count(F.lit(1)).alias("n")), "array")
-        repeated = array.where("n > 1").select("core")
-        for _, level in self.levels:
-            repeated = repeated.union(array.join(level, "core", "left_semi").select("core"))
-        matches = self._store(repeated, "matches")
-        size = 1
+        """Index a batch of runs; returns cores that occur more than once by now, this batch's among them.
+
+        Merging an equal-sized level and scanning it for matches is one pass.
+        """
+        size, parts = 1, [batch.select("core", F.lit(1).cast("bigint").alias("n"))]
         while self.levels and self.levels[-1][0] == size:
-            both = array.union(self.levels.pop()[1])
-            array, size = self._store(both.groupBy("core").agg(F.sum("n").alias("n")), "array"), 2 * size
+            parts.append(self.levels.pop()[1])
+            size *= 2
+        self.written += 1
+        merged = reduce(DataFrame.union, parts).groupBy("core").agg(F.sum("n").alias("n"))
+        array = stored(merged.sortWithinPartitions("core"), f"{self.folder}/array-{self.written}")
+        matches = array.where("n > 1").select("core")
+        for _, level in self.levels:
+            matches = matches.union(array.join(level, "core", "left_semi").select("core"))
         self.levels.append((size, array))
         return matches
 
@@ -154,7 +154,7 @@ def same_text() -> Column:
     return F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
 
 
-def smaller_pieces(texts: DataFrame, pieces: DataFrame, windows: int, length: int) -> DataFrame:
+def smaller_pieces(docs: DataFrame, pieces: DataFrame, windows: int, length: int) -> DataFrame:
     """Pieces cut from larger ones, with their ``lone`` mark."""
     per_text = pieces.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "width", "lead", "lone")).alias("pieces"))
 
@@ -167,9 +167,10 @@ def smaller_pieces(texts: DataFrame, pieces: DataFrame, windows: int, length: in
                 lone = np.array([p["lone"] for p in own])[run]
                 yield _piece_batch(keys.append_column("lone", pa.array(lone)), columns)
 
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.join(per_text.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"}), same_text()).select(
-        "doc_id", "text_key", "text", "pieces").mapInArrow(work, f"doc_id {kind}, text_key bigint, lone boolean, {PIECE_COLUMNS}")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    wanted = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").join(
+        per_text.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"}), same_text()).dropDuplicates(["doc_id", "text_key"])
+    return wanted.select("doc_id", "text_key", "text", "pieces").mapInArrow(work, f"doc_id {kind}, text_key bigint, lone boolean, {PIECE_COLUMNS}")
 
 
 def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = REPEAT_BYTES, batches: int = BATCHES) -> DataFrame:
@@ -180,7 +181,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = REPEAT_BY
     matches = [family.add(runs.where(F.col("batch") == b)) for b in range(batches)]
     repeated = reduce(DataFrame.union, matches).distinct()
     pieces = stored(runs.drop("batch").join(repeated, "core", "left_semi").withColumn("lone", F.lit(True)), f"{folder}/pieces")
-    texts, spans = None, []
+    spans = []
     for windows in (*PIECE_WINDOWS, None):
         place = F.struct("doc_id", "text_key", "start", "width", "lead", "lone")
         kinds = stored(pieces.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("at")),
@@ -194,11 +195,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = REPEAT_BY
         unsettled = stored(kinds.join(several, "core", "left_semi").select(
             "at.doc_id", "at.text_key", "at.start", "at.width", "at.lead", (F.col("at.lone") & (F.col("n") == 1)).alias("lone")),
             f"{folder}/unsettled-{windows}")
-        if texts is None:
-            wanted = unsettled.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-            texts = stored(docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").join(wanted, same_text(), "left_semi")
-                           .dropDuplicates(["doc_id", "text_key"]), f"{folder}/texts")
-        pieces = stored(smaller_pieces(texts, unsettled, windows, length), f"{folder}/pieces-{windows}")
+        pieces = stored(smaller_pieces(docs, unsettled, windows, length), f"{folder}/pieces-{windows}")
     return reduce(DataFrame.union, spans).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
