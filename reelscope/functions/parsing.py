@@ -37,8 +37,6 @@ _INTERVAL_FIELDS = {"DAY": 0, "HOUR": 1, "MINUTE": 2, "SECOND": 3}
 _DOTTED = r"^([0-9]{4})\. *([0-9]{1,2})\. *([0-9]{1,2})\.? +([0-9]{2}):([0-9]{2})$"
 _ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# Largest relative offset accepted (about a century of hours).
-_MAX_OFFSET = 1_000_000
 
 
 def _wall_time(s: Column, pattern: str, with_seconds: bool) -> Column:
@@ -67,21 +65,27 @@ def parse_review_time(raw: Column, crawled_at: Column,
     s = raw if stripped else strip_ws(raw)
     out = F.coalesce(_wall_time(s, _DOTTED, False), _wall_time(s, _ISO, True))
     for suffix, unit in relative_units:
-        pattern = f"^([0-9]{{1,9}}){suffix}$"
+        pattern = f"^0*([0-9]{{1,9}}){suffix}$"
         # Cast only what the pattern matched (1-9 digits): a failing cast per
         # row is far slower than the match itself.
         n = F.regexp_extract(s, pattern, 1).cast("bigint")
         fields = [F.lit(0), F.lit(0), F.lit(0), F.lit(0)]
         fields[_INTERVAL_FIELDS[unit]] = n.cast("int")
         ago = crawled_at - F.make_dt_interval(*fields)
-        out = F.when(s.rlike(pattern), F.when(n <= _MAX_OFFSET, ago)).otherwise(out)
+        out = F.when(s.rlike(pattern), ago).otherwise(out)
     return out
 
 
+def start_of_hour(time: Column) -> Column:
+    """A wall-clock time without its minutes and seconds; no time zone takes part."""
+    return time - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(time), F.date_part(F.lit("SECOND"), time))
+
+
 def parse_rating(raw: Column, stripped: bool = False) -> Column:
     """Rating text -> DOUBLE when, stripped, it is a finite decimal number."""
     s = raw if stripped else strip_ws(raw)
-    return F.when(s.rlike(_DECIMAL), s.try_cast("double"))
+    value = s.try_cast("double")
+    return F.when(s.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
 
 
 def parse_release_date(raw: Column) -> Column:
@@ -117,8 +121,7 @@ def review_time_sql(raw: str, crawled_at: str) -> str:
     iso = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
     return (
         f"(CASE WHEN regexp_full_match({s}, '[0-9]{{1,9}}시간전') "
-        f"THEN CASE WHEN CAST(regexp_extract({s}, '^([0-9]+)', 1) AS BIGINT) <= {_MAX_OFFSET} "
-        f"THEN {crawled_at} - to_hours(CAST(regexp_extract({s}, '^([0-9]+)', 1) AS BIGINT)) END "
+        f"THEN {crawled_at} - to_hours(CAST(regexp_extract({s}, '^([0-9]+)', 1) AS BIGINT)) "
         f"WHEN regexp_full_match({s}, '{dotted}') "
         f"THEN try_strptime(regexp_replace({s}, '^{dotted}$', '\\1-\\2-\\3 \\4:\\5'), '%Y-%m-%d %H:%M') "
         f"WHEN regexp_full_match({s}, '{iso}') THEN try_strptime({s}, '%Y-%m-%d %H:%M:%S') END)"

@@ -11,8 +11,8 @@ from reelscope.functions.text import is_blank, strip_ws
 
 def rating_bucket(rating: Column) -> Column:
     """Rating rounded half up to an integer; -1 for missing or outside 0-10."""
-    r = F.floor(rating + 0.5).cast("int")
-    return F.when(rating.isNotNull() & (r >= 0) & (r <= 10), r).otherwise(F.lit(-1))
+    r = F.floor(rating + 0.5)
+    return F.when(rating.isNotNull() & (r >= 0) & (r <= 10), r).otherwise(F.lit(-1)).cast("int")
 
 
 def _ranked(df: DataFrame, k: int, *order: Column) -> DataFrame:

@@ -17,10 +17,10 @@ The adjusted valences are summed; a non-zero sum moves 0.292 away from zero
 per "!" (at most four).  ``compound = round(S / sqrt(S^2 + 15), 4)`` and a
 text without lexicon words scores 0.
 
-The lexicon is a small dimension table.  Its size is checked, then it is
-inlined into the plan as a map, so every review is scored inside its own
-row with Spark's higher-order functions: no explode, no shuffle and no
-join back, however large or skewed the review table is.
+The lexicon reaches every task as one value, a hash table of small maps, so
+every review is scored inside its own row with Spark's higher-order functions:
+no explode, no shuffle and no join back, however large or skewed the review
+table is.
 """
 
 from __future__ import annotations
@@ -41,42 +41,43 @@ EXCLAMATION_INCREMENT = 0.292
 MAX_EXCLAMATIONS = 4
 NORMALIZATION_ALPHA = 15.0
 
-# Upper bound on lexicon entries inlined into a plan.
-MAX_LEXICON_ENTRIES = 50_000
+# Lexicon entries are looked up in one of this many small maps, picked by the token's hash.
+LOOKUP_MAPS = 1024
 
 _LATIN_START = r"^[A-Za-zÀ-ÖØ-öø-ɏ]"
 
 
-def lexicon_map(lexicon: DataFrame) -> Column:
-    """The lexicon as a ``map<token, struct<valence, role>>`` literal.
+def _lookup_map(token: Column) -> Column:
+    return F.pmod(F.hash(token), F.lit(LOOKUP_MAPS))
 
-    The table is size-checked before it is read into the plan.
+
+def lexicon_entry(lookup: str, token: Column) -> Column:
+    """Entry of a lower-cased token in the lookup column, or null."""
+    return F.try_element_at(F.get(lookup, _lookup_map(token)), token)
+
+
+def lexicon_lookup(lexicon: DataFrame) -> Column:
+    """The lexicon as an array of maps ``token -> (valence, role)``, one value for the whole query.
+
+    Spark works it out from the table when the query runs.  Of entries that
+    share a token, the one with the least valence and role counts.
     """
-    rows = lexicon.select(F.lower("token").alias("token"), "valence", "role").limit(MAX_LEXICON_ENTRIES + 1).collect()
-    if len(rows) > MAX_LEXICON_ENTRIES:
-        raise ValueError(f"lexicon has more than {MAX_LEXICON_ENTRIES} entries, too many to inline")
-    entries: dict[str, tuple[float | None, str]] = {}
-    for row in rows:
-        if row.token is not None and row.token not in entries:
-            entries[row.token] = (row.valence, row.role)
-    if not entries:
-        return F.create_map().cast("map<string,struct<valence:double,role:string>>")
-    keys = F.array(*[F.lit(k) for k in entries])
-    values = F.array(*[
-        F.struct(F.lit(v).cast("double").alias("valence"), F.lit(r).alias("role"))
-        for v, r in entries.values()
-    ])
-    return F.map_from_arrays(keys, values)
+    entries = (lexicon.where(F.col("token").isNotNull()).groupBy(F.lower("token").alias("token"))
+               .agg(F.min(F.struct("valence", "role")).alias("entry")))
+    maps = entries.groupBy(_lookup_map(F.col("token")).alias("at")).agg(
+        F.map_from_entries(F.collect_list(F.struct("token", "entry"))).alias("entries"))
+    every = lexicon.sparkSession.range(LOOKUP_MAPS).select(F.col("id").cast("int").alias("at")).join(maps, "at", "left")
+    ordered = every.agg(F.array_sort(F.collect_list(F.struct("at", "entries")), lambda x, y: x["at"] - y["at"]).alias("maps"))
+    return ordered.select("maps.entries").scalar()
 
 
 def score_texts(df: DataFrame, text_col: str, lexicon: DataFrame,
                 compound_col: str = "compound", label_col: str = "sentiment") -> DataFrame:
     """Add ``compound`` and a three-way label for ``text_col`` (null text is '')."""
-    lex = lexicon_map(lexicon)
     text = F.coalesce(F.col(text_col), F.lit(""))
     toks = F.col("__tok")
-    with_tokens = df.withColumn("__tok", tokenize(text)).withColumn(
-        "__ent", F.transform(toks, lambda t: F.try_element_at(lex, F.lower(t))))
+    with_tokens = df.withColumn("__lex", lexicon_lookup(lexicon)).withColumn("__tok", tokenize(text)).withColumn(
+        "__ent", F.transform(toks, lambda t: lexicon_entry("__lex", F.lower(t)))).drop("__lex")
     ent = F.col("__ent")
     has_lower = text.rlike(r"\p{Ll}")
     # Position (1-based) of the first "but", 0 when there is none; most texts

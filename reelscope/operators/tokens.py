@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscope.operators.sentiment import lexicon_map
+from reelscope.operators.sentiment import lexicon_entry, lexicon_lookup
 
 
 def occurrences(texts: DataFrame, tokens: Column) -> DataFrame:
@@ -48,10 +48,10 @@ def top_tokens(texts: DataFrame, tokens: Column, k: int = 10) -> DataFrame:
 
 def tfidf_keywords(texts: DataFrame, tokens: Column, k: int = 10) -> DataFrame:
     """Per title, the ``k`` tokens with the highest tf x ln(N / df); zero scores are skipped."""
-    n_films = texts.select("movie_title").distinct().count()
+    n_films = texts.select("movie_title").distinct().agg(F.count(F.lit(1)).cast("double")).scalar()
     tf = title_token_counts(texts, tokens)
     df = tf.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    scored = tf.join(df, "token").withColumn("score", (F.col("tf") * F.log(F.lit(float(n_films)) / F.col("df"))).cast("double"))
+    scored = tf.join(df, "token").withColumn("score", (F.col("tf") * F.log(n_films / F.col("df"))).cast("double"))
     return top_per_title(scored.where(F.col("score") > 0), k, "score", "score")
 
 
@@ -65,21 +65,20 @@ def bigrams(texts: DataFrame, tokens: Column) -> DataFrame:
 
 
 def distinct_tokens_estimate(texts: DataFrame, tokens: Column, rsd: float = 0.01) -> DataFrame:
-    occ = occurrences(texts, tokens)
+    occ = texts.select("movie_title", F.explode_outer(tokens).alias("token"))
     return occ.groupBy("movie_title").agg(F.approx_count_distinct("token", rsd).cast("bigint").alias("distinct_tokens"))
 
 
 def heavy_hitters(texts: DataFrame, tokens: Column, share: float = 0.001) -> DataFrame:
     """Tokens making up at least ``share`` of all occurrences, with their counts (exact here)."""
     counts = occurrences(texts, tokens).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return counts.where(F.col("n") >= F.lit(share * total)).select("token", F.col("n").cast("bigint").alias("est_count"))
+    return counts.where(F.col("n") >= F.lit(share) * counts.agg(F.sum("n")).scalar()).select("token", F.col("n").cast("bigint").alias("est_count"))
 
 
 def lexicon_coverage(texts: DataFrame, tokens: Column, lexicon: DataFrame) -> DataFrame:
-    words = lexicon_map(lexicon.where(F.col("role") == "word"))
-    hits = F.size(F.filter(tokens, lambda t: F.map_contains_key(words, t)))
-    per = texts.select("movie_title", hits.alias("hits"))
+    words = texts.withColumn("__words", lexicon_lookup(lexicon.where(F.col("role") == "word")))
+    hits = F.size(F.filter(tokens, lambda t: lexicon_entry("__words", t).isNotNull()))
+    per = words.select("movie_title", hits.alias("hits"))
     return per.groupBy("movie_title").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_reviews"),
         F.avg(F.when(F.col("hits") > 0, 1.0).otherwise(0.0)).alias("covered_share"),

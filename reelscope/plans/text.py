@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.functions.text import alnum_tokens, tokens_sql, word_tokens
+from reelscope.functions.text import alnum_tokens, tokenize, tokens_sql, word_tokens
 from reelscope.operators import crawls, sampling, tokens
 from reelscope.plans.reviews import MERGE_REVIEW_CRAWLS_SQL
 from reelscope.sources.tables import read_table
@@ -19,6 +19,11 @@ def _words():
     return word_tokens(F.col("review_contents"))
 
 
+def _every_token():
+    """All tokens, punctuation included, lower-cased."""
+    return F.transform(tokenize(F.coalesce("review_contents", F.lit(""))), lambda t: F.lower(t))
+
+
 def _alnum():
     return alnum_tokens(F.col("review_contents"))
 
@@ -45,12 +50,12 @@ def bigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate number of distinct tokens in each film's reviews (HyperLogLog++)."""
-    return tokens.distinct_tokens_estimate(_current(spark, tables_dir), _words())
+    return tokens.distinct_tokens_estimate(_current(spark, tables_dir), _every_token())
 
 
 def heavy_hitter_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens making up at least 0.1% of all token occurrences."""
-    return tokens.heavy_hitters(_current(spark, tables_dir), _words())
+    return tokens.heavy_hitters(_current(spark, tables_dir), _every_token())
 
 
 def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,9 +3,8 @@
 The files arrive as rows of a table (``file_id, file_name, content``).  The
 encoding is read from the bytes (byte-order marks, then UTF-8 validity,
 else the Korean code page MS949), each file is decoded with Spark's
-``decode`` and its CSV records and fields are split with regular
-expressions, honouring quoted fields with commas, doubled quotes and line
-breaks.  Columns are mapped by the names in each file's own header, so
+``decode`` and its CSV records and fields are split inside its row,
+honouring quoted fields with commas, doubled quotes and line breaks.  Columns are mapped by the names in each file's own header, so
 files with different column orders load correctly.
 """
 
@@ -28,9 +27,8 @@ HEADER_COLUMNS = (
 )
 TITLE_HEADER = "영화명"
 
-_FIELD = r'"(?:[^"]|"")*"|[^",\r\n]*'
-_RECORD = rf"(?:{_FIELD})(?:,(?:{_FIELD}))*"
-_FIELD_IN_RECORD = rf"(?:^|,)({_FIELD})"
+# Stand-ins for commas and line breaks inside quotes: code points that Unicode keeps out of texts.
+_IN_QUOTES, _STAND_INS = ",\r\n", "\ufdd0\ufdd1\ufdd2"
 
 
 def detect_encoding(content: Column, fallback: str = FALLBACK_ENCODING) -> Column:
@@ -60,8 +58,19 @@ def _unquote(field: Column) -> Column:
     return F.when(value != "", value)
 
 
+def csv_records(text: Column) -> Column:
+    """Records of a CSV text, with stand-ins for commas and line breaks inside quotes.
+
+    Every other piece between quotation marks is quoted text; a doubled mark
+    only adds an empty piece between two quoted ones.
+    """
+    pieces = F.transform(F.split(text, '"'), lambda piece, i: F.when(
+        i % 2 == 1, F.translate(piece, _IN_QUOTES, _STAND_INS)).otherwise(piece))
+    return F.split(F.array_join(pieces, '"'), "\r\n|\r|\n")
+
+
 def csv_fields(record: Column) -> Column:
-    return F.transform(F.regexp_extract_all(record, F.lit(_FIELD_IN_RECORD), 1), _unquote)
+    return F.transform(F.split(record, ","), lambda field: _unquote(F.translate(field, _STAND_INS, _IN_QUOTES)))
 
 
 def enable_code_pages(spark: SparkSession) -> None:
@@ -85,7 +94,7 @@ def parse_catalog_files(files: DataFrame, fallback: str = FALLBACK_ENCODING) ->
     decoded = files.select("file_id", "file_name", decoded_text(F.col("content"), enc, fallback).alias("text"))
     records = decoded.select(
         "file_id", "file_name",
-        F.filter(F.regexp_extract_all("text", F.lit(_RECORD), 0), lambda r: r != "").alias("records"))
+        F.filter(csv_records(F.col("text")), lambda r: r != "").alias("records"))
     headed = records.select("file_id", "file_name", csv_fields(F.get("records", 0)).alias("header"),
                             F.slice("records", 2, F.greatest(F.size("records") - 1, F.lit(1))).alias("body"),
                             F.size("records").alias("n_records"))

@@ -103,7 +103,7 @@ def test_matches_plain_python(spark, lexicon, token_lists, seps):
         assert got[i][0] == pytest.approx(py_compound(t, LEXICON), abs=1e-9), t
 
 
-def test_lexicon_size_is_checked(spark, monkeypatch, lexicon):
-    monkeypatch.setattr(sentiment, "MAX_LEXICON_ENTRIES", 3)
-    with pytest.raises(ValueError):
-        sentiment.lexicon_map(lexicon)
+def test_large_lexicon_scores_alike(spark, lexicon):
+    texts = ["so good !", "not bad", "filler77777 good"]
+    many = spark.range(100_000).selectExpr("concat('filler', id) token", "0.0D valence", "'other' role")
+    assert _score(spark, lexicon.union(many.select(lexicon.columns)), texts) == _score(spark, lexicon, texts)
