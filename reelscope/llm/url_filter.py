@@ -29,7 +29,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.session import checkpoint_root
+from reelscope.llm.columns import stored
+from reelscope.session import fresh_dir
 
 ALLOW, BLOCK = "allow", "block"
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -84,46 +85,53 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return links.union(up).union(down).where("src <> dst and src <> '' and dst <> ''").distinct()
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.5, tolerance: float = 1e-3) -> DataFrame:
-    """Personalised PageRank ``(host, score)`` from ``seeds`` ``(host, weight)`` along ``edges``.
+def host_moves(hosts: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """Where scores go in a step: ``(at, to, stays, trust_share, distrust_share)``.
+
+    Trust takes edges forward and distrust takes them backward.  A row that
+    ``stays`` carries what a host has gathered so far into the next step.
+    """
+    into = edges.groupBy("dst").agg((damping / F.count(F.lit(1))).alias("share"))
+    out = edges.groupBy("src").agg((damping / F.count(F.lit(1))).alias("share"))
+    no, nothing = F.lit(False).alias("stays"), F.lit(0.0)
+    forward = edges.join(into, "dst").select(F.col("src").alias("at"), F.col("dst").alias("to"), no, "share", nothing)
+    backward = edges.join(out, "src").select(F.col("dst").alias("at"), F.col("src").alias("to"), no, nothing, "share")
+    every = hosts.select("host").union(edges.select("src")).union(edges.select("dst")).distinct()
+    stay = every.select("host", "host", F.lit(True), nothing, nothing)
+    return forward.union(backward).union(stay).toDF("at", "to", "stays", "trust_share", "distrust_share")
+
+
+def propagate(moves: DataFrame, seeds: DataFrame, damping: float, tolerance: float = 1e-3) -> DataFrame:
+    """Personalised PageRank ``(host, trust, distrust)`` from ``seeds`` of the same columns.
 
     What is still on its way shrinks by ``damping`` each step, so the number of
     steps that leaves less than ``tolerance`` of it is known beforehand.
     """
-    checkpoint_root(edges.sparkSession)
-    shares = edges.join(edges.groupBy("dst").agg(F.count(F.lit(1)).alias("links")), "dst").select(
-        "src", "dst", (F.lit(damping) / F.col("links")).alias("share")).checkpoint()
-    moving = seeds.select("host", F.col("weight").alias("score"))
-    parts = [moving]
-    for step in range(1, math.ceil(math.log(tolerance) / math.log(damping)) + 1):
-        moving = (moving.join(shares, F.col("host") == F.col("src"))
-                  .groupBy(F.col("dst").alias("host")).agg(F.sum(F.col("score") * F.col("share")).alias("score")))
-        if step % 4 == 0:
-            moving = moving.checkpoint()
-        parts.append(moving)
-    total = parts[0]
-    for part in parts[1:]:
-        total = total.unionByName(part)
-    return total.groupBy("host").agg(F.sum("score").alias("score"))
+    kinds = ("trust", "distrust")
+    now = seeds.select("host", *kinds, *[F.col(k).alias(f"{k}_moving") for k in kinds])
+    for _ in range(math.ceil(math.log(tolerance) / math.log(damping))):
+        arriving = {k: F.col(f"{k}_moving") * F.col(f"{k}_share") for k in kinds}
+        now = now.join(moves, F.col("host") == F.col("at")).groupBy(F.col("to").alias("host")).agg(
+            *[F.sum(F.when(F.col("stays"), F.col(k)).otherwise(arriving[k])).alias(k) for k in kinds],
+            *[F.sum(F.when(F.col("stays"), 0.0).otherwise(arriving[k])).alias(f"{k}_moving") for k in kinds])
+    # Sums differ in their last digits with the order of rows; rounding keeps verdicts alike in every run.
+    return now.select("host", *[F.round(k, 9).alias(k) for k in kinds])
 
 
 def judge_hosts(pages: DataFrame, damping: float = 0.5, threshold: float = 0.4) -> DataFrame:
     """``(host, trust, distrust, host_verdict)`` from pages that carry ``host`` and ``rule_verdict``.
 
-    A host seeds trust (distrust) with the share of its pages that rules allow (block).
+    A host seeds trust (distrust) with the share of its pages that rules allow
+    (block).  The graph is stored as tables, so Spark knows its size and
+    broadcasts it only while it is small.
     """
+    folder = fresh_dir(pages.sparkSession, "host-trust")
     share = lambda verdict: F.avg(F.coalesce(F.col("rule_verdict") == verdict, F.lit(False)).cast("double"))
-    hosts = pages.groupBy("host").agg(share(ALLOW).alias("allowed"), share(BLOCK).alias("blocked"))
-    checkpoint_root(pages.sparkSession)
-    hosts, edges = hosts.checkpoint(), host_edges(pages).checkpoint()
-    trust = propagate(edges, hosts.where("allowed > 0").select("host", F.col("allowed").alias("weight")), damping)
-    backward = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    distrust = propagate(backward, hosts.where("blocked > 0").select("host", F.col("blocked").alias("weight")), damping)
-    judged = (hosts.select("host").join(trust.withColumnRenamed("score", "trust"), "host", "left")
-              .join(distrust.withColumnRenamed("score", "distrust"), "host", "left")
-              .fillna(0.0, ["trust", "distrust"]))
-    bad = (F.col("distrust") > F.col("trust")) & (F.col("distrust") > threshold)
-    return judged.withColumn("host_verdict", F.when(bad & (F.col("host") != ""), BLOCK).otherwise(ALLOW))
+    seeds = stored(pages.groupBy("host").agg(share(ALLOW).alias("trust"), share(BLOCK).alias("distrust")), f"{folder}/seeds")
+    edges = stored(host_edges(pages), f"{folder}/edges")
+    scores = propagate(stored(host_moves(seeds, edges, damping), f"{folder}/moves"), seeds, damping)
+    bad = (F.col("distrust") > F.col("trust")) & (F.col("distrust") > threshold) & (F.col("host") != "")
+    return stored(scores, f"{folder}/scores").withColumn("host_verdict", F.when(bad, BLOCK).otherwise(ALLOW))
 
 
 def filter_urls(pages: DataFrame, rules: list[UrlRule], damping: float = 0.5, threshold: float = 0.4) -> DataFrame:
