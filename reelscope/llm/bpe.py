@@ -62,14 +62,17 @@ def merge_pairs(ids: list[int], ranks: dict[tuple[int, int], int]) -> list[int]:
         following = after[at] = after[gone]
         before[following] = at
         ids[at], ids[gone], pairs[gone], pairs[at] = merged, -1, NO_PAIR, NO_PAIR
-        changed = {at // LEAF_BYTES, gone // LEAF_BYTES}
+        leaf, others = at // LEAF_BYTES, ()
+        if gone // LEAF_BYTES != leaf:
+            others = (gone // LEAF_BYTES,)
         if following < n and (rank := rank_of((merged, ids[following]))) is not None:
             pairs[at] = rank << _POSITION_BITS | at
         if previous >= 0:
             rank = rank_of((ids[previous], merged))
             pairs[previous] = NO_PAIR if rank is None else rank << _POSITION_BITS | previous
-            changed.add(previous // LEAF_BYTES)
-        for leaf in changed:
+            if previous // LEAF_BYTES != leaf:
+                others += (previous // LEAF_BYTES,)
+        for leaf in (leaf, *others):
             node = leaves + leaf
             tree[node] = min(pairs[leaf * LEAF_BYTES : (leaf + 1) * LEAF_BYTES])
             while node > 1:
@@ -106,10 +109,14 @@ class BytePairEncoder:
         self.after_space = _Words(" ", self._encode_pieces)
 
     def _encode_pieces(self, text: str) -> bytes:
-        ids = array("I")
-        for piece in self.pieces(text):
-            ids.extend(merge_pairs([self.byte_ids[b] for b in piece.encode("utf-8")], self.ranks))
-        return ids.tobytes()
+        first, *rest = self.pieces(text)
+        if rest and first[0] == " " != first:
+            # Marks and line breaks follow many words; the word before them is remembered on its own.
+            return self.after_space[first[1:]] + b"".join(map(self._encode_piece, rest))
+        return b"".join(map(self._encode_piece, (first, *rest)))
+
+    def _encode_piece(self, piece: str) -> bytes:
+        return array("I", merge_pairs([*map(self.byte_ids.__getitem__, piece.encode("utf-8"))], self.ranks)).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers.
@@ -122,7 +129,7 @@ class BytePairEncoder:
         if _SPACE_IN_RUN.search(text):
             return b"".join(self._encode_run(part) for part in _split_at_single_spaces(text))
         first, *rest = text.split(" ")
-        return self._encode_pieces(first) + b"".join(map(self.after_space.__getitem__, rest))
+        return (self._encode_pieces(first) if first else b"") + b"".join(map(self.after_space.__getitem__, rest))
 
     def _encode_run(self, part: str) -> bytes:
         return self.after_space[part[1:]] if part[:1] == " " else self._encode_pieces(part)
