@@ -53,6 +53,13 @@ def annotator_truth_inference(spark: SparkSession, tables_dir: str) -> DataFrame
     return truth
 
 
+def annotator_confusion_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each annotator gives each label to comments of each true label (Dawid-Skene EM)."""
+    checkpoint_root(spark)
+    _, confusion = annotations.dawid_skene(_labels(spark, tables_dir))
+    return confusion
+
+
 def write_annotator_truth(spark: SparkSession, tables_dir: str, out_dir: str, mode: str = "errorifexists") -> dict[str, str]:
     """Write the inferred truths and every annotator's estimated confusion matrix."""
     checkpoint_root(spark)
