@@ -40,9 +40,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace each text by its packed token ids and their number."""
+    """Replace each text by its packed token ids and their number, and add each row's ``place``.
+
+    ``docs`` must come straight from stored files.  Spark reads files in an
+    order of its own; sorting by ``place`` gives the order they were written in.
+    """
     ranks = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
-    encoded = bpe.encode_texts(docs, ranks)
+    file = F.col("_metadata.file_name")
+    part = F.regexp_extract(file, r"^part-(\d+)", 1).try_cast("bigint")
+    place = F.struct(part.alias("part"), file.alias("file"), F.col("_metadata.row_index").alias("row"))
+    encoded = bpe.encode_texts(docs.withColumn("place", place), ranks)
     return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("bigint"))
 
 
@@ -56,10 +63,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``."""
+    """Apply all stages to ``documents``; the result is in mixed order."""
     folder = fresh_dir(spark, "corpus")
     docs = read_corpus_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, tables_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    return docs.orderBy("place")
