@@ -173,12 +173,8 @@ def verified_links(cells: DataFrame, width: int, percent: int) -> DataFrame:
     return dealt.mapInArrow(work, "a binary, b binary")
 
 
-def group_near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``(doc_id, text_key, n_shingles, component_id)`` for every document.
-
-    ``component_id`` is the least ``doc_id`` that links of at least ``percent``
-    per cent similarity reach, directly or through other documents.
-    """
+def connect_documents(spark: SparkSession, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``(doc_id, text_key, n_shingles, component)`` for every document; ``component`` is null for empty sets."""
     folder = fresh_dir(spark, "near-duplicates")
     sketches = stored(sketch_documents(docs, width, percent), f"{folder}/sketches")
     cells = stored(candidate_cells(sketches), f"{folder}/cells")
@@ -190,9 +186,18 @@ def group_near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5,
              .select("set_key", "registers", "text"))
     links = stored(verified_links(cells.join(texts, "set_key"), width, percent), f"{folder}/links")
     groups = connected_components(links, "a", "b")
-    named = sketches.select("doc_id", "text_key", "n_shingles", "set_key").join(
-        groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
-        "component", F.coalesce("component", "set_key"))
+    return sketches.select("doc_id", "text_key", "n_shingles", "set_key").join(
+        groups.withColumnRenamed("node", "set_key"), "set_key", "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("component", "set_key").alias("component"))
+
+
+def group_near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``(doc_id, text_key, n_shingles, component_id)`` for every document.
+
+    ``component_id`` is the least ``doc_id`` that links of at least ``percent``
+    per cent similarity reach, directly or through other documents.
+    """
+    named = connect_documents(spark, docs, width, percent)
     least = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(least, "component", "left").select(
         "doc_id", "text_key", "n_shingles",
@@ -200,10 +205,15 @@ def group_near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5,
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the least id."""
-    groups = group_near_duplicates(spark, docs, width, percent)
-    stay = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("keep_id"), F.col("text_key").alias("keep_key"))
+    """``docs`` with one document of each group of near duplicates, the one with the least id.
+
+    Among documents that share that id, or have none, the least text key decides.
+    """
+    named = connect_documents(spark, docs, width, percent)
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    least = named.where("component is not null").groupBy("component").agg(F.min(place).alias("least")).select("least.*")
+    stay = least.select("doc_id", "text_key").union(named.where("component is null").select("doc_id", "text_key")).toDF(
+        "keep_id", "keep_key")
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct(*docs.columns).alias("row"))
     kept = rows.join(stay, F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("text_key") == F.col("keep_key")), "left_semi")
     return kept.dropDuplicates(["doc_id", "text_key"]).select("row.*")

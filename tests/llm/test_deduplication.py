@@ -81,5 +81,14 @@ def test_near_groups_equal_brute_force(spark, monkeypatch, block):
     assert kept.columns == df.columns and sorted(r["doc_id"] for r in kept.collect()) == sorted(set(want.values()))
 
 
+def test_one_near_copy_stays_without_distinct_ids(spark):
+    words = " ".join(f"w{i}" for i in range(100))
+    other = " ".join(f"v{i}" for i in range(100))
+    docs = [(None, f"{words} {end}") for end in "abc"] + [(5, f"{other} {end}") for end in "abc"] + [(None, None), (5, "")]
+    df = spark.createDataFrame([(i, t, 0, "") for i, t in docs], SCHEMA)
+    kept = near_dedup.drop_near_duplicates(spark, df, 3, 85).collect()
+    assert sorted((r["text"] or "")[:2] for r in kept) == ["", "", "v0", "w0"]
+
+
 def test_near_groups_of_nothing(spark):
     assert near_dedup.group_near_duplicates(spark, spark.createDataFrame([], SCHEMA)).count() == 0
