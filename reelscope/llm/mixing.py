@@ -7,9 +7,15 @@ deadline.  As the weights add up to one, every deadline is met, so after any
 number of slots a source has had its target share to within less than one
 block.
 
-Weights are rounded to whole slots of one period, after which the schedule
-repeats.  Only that period is computed step by step; every block then finds its
-slot with one division, so the corpus itself is ordered by joins and sorts.
+The schedule is computed in periods, each in a task of its own.  A period
+starts ahead of its first slot, with every source's blocks so far taken from
+the cumulative targets, and leaves out the slots before its own.  Once the
+rarest source has had its turn, the earliest-deadline rule serves the same
+blocks whatever it started from, so all periods belong to one schedule and no
+rounding adds up.  Weights are kept as exact fractions.  A period is at least as
+long as the rarest source takes for one block.  The work grows with the number
+of slots up to the last document's.
+
 A source that runs out leaves its later slots empty, and the others keep their
 proportions to each other.  No document is dropped or repeated.
 
@@ -21,48 +27,84 @@ an empty table gives an empty result.
 from __future__ import annotations
 
 import heapq
+import math
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import batched
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from reelscope.llm.columns import stored
+from reelscope.session import fresh_dir
+
 PERIOD = 10_000
 BLOCK_DOCUMENTS = 16
 ROWS_PER_SPLIT = 20_000
+_ROWS_AT_ONCE = 50_000
 
 
-def whole_slots(weights: dict[str | None, float], period: int) -> dict[str | None, int]:
-    """Slots per period for each source, in proportion to the weights; every source gets one at least."""
-    if not weights:
-        return {}
-    if len(weights) > period:
-        raise ValueError(f"{len(weights)} sources do not fit a period of {period} slots")
-    if any(w <= 0 for w in weights.values()):
+def exact_shares(weights: list[float]) -> list[int]:
+    """Whole numbers in exactly the proportions of the weights."""
+    if any(w <= 0 for w in weights):
         raise ValueError("target weights must be positive")
-    spare, total = period - len(weights), sum(weights.values())
-    exact = {s: spare * w / total for s, w in weights.items()}
-    slots = {s: 1 + int(x) for s, x in exact.items()}
-    behind = sorted(weights, key=lambda s: (int(exact[s]) - exact[s], str(s)))
-    for s in behind[: period - sum(slots.values())]:
-        slots[s] += 1
-    return slots
-
-
-def pfair_period(slots: dict[str | None, int]) -> list[str | None]:
-    """The source served in each slot of one period, earliest deadline first among released blocks."""
-    period = sum(slots.values())
-    names = sorted(slots, key=str)
+    exact = [Fraction(w) for w in weights]
+    unit = math.lcm(*(x.denominator for x in exact))
+    return [int(x * unit) for x in exact]
+
+
+def turn_length(shares: list[int]) -> int:
+    """Slots within which every source is due at least once."""
+    return -(-sum(shares) // min(shares))
+
+
+def pfair_slots(shares: list[int], start: int, end: int) -> Iterator[tuple[int, int, int]]:
+    """``(slot, source, block)`` for the slots from ``start`` to before ``end``; sources are places in ``shares``."""
+    total = sum(shares)
+    first = max(0, start - turn_length(shares))
     releases: dict[int, list[tuple[int, int, int]]] = {}
-    for i, s in enumerate(names):
-        for j in range(slots[s]):
-            releases.setdefault(j * period // slots[s], []).append((-(-(j + 1) * period // slots[s]), i, j))
+
+    def release(source: int, block: int, earliest: int) -> None:
+        slot = max(earliest, block * total // shares[source])
+        deadline = -(-(block + 1) * total // shares[source])
+        releases.setdefault(slot, []).append((deadline, source, block))
+
+    reached = 0
+    for source, share in enumerate(shares):
+        served = (reached + share) * first // total - reached * first // total
+        reached += share
+        release(source, served, first)
     ready: list[tuple[int, int, int]] = []
-    served = []
-    for slot in range(period):
-        for block in releases.get(slot, []):
+    for slot in range(first, end):
+        for block in releases.pop(slot, []):
             heapq.heappush(ready, block)
-        served.append(names[heapq.heappop(ready)[1]])
-    return served
+        _, source, number = heapq.heappop(ready)
+        release(source, number + 1, slot + 1)
+        if slot >= start:
+            yield slot, source, number
+
+
+def schedule_blocks(spark: SparkSession, weights: dict[str | None, float], blocks: dict[str | None, int],
+                    period: int = PERIOD) -> DataFrame:
+    """``(of, turn, slot)``: the slot of each of the ``blocks[source]`` blocks of every source."""
+    names = list(weights)
+    shares = exact_shares(list(weights.values()))
+    counts = [blocks.get(s, 0) for s in names]
+    end = max((-(-n * sum(shares) // share) for n, share in zip(counts, shares)), default=0)
+    length = max(period, turn_length(shares)) if shares else period
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for start in (n * length for batch in batches for n in batch.column(0).to_pylist()):
+            served = (x for x in pfair_slots(shares, start, min(start + length, end)) if x[2] < counts[x[1]])
+            for rows in batched(served, _ROWS_AT_ONCE):
+                slots, sources, turns = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([names[i] for i in sources], pa.string()), pa.array(turns, pa.int64()),
+                     pa.array(slots, pa.int64())], names=["of", "turn", "slot"])
+
+    return spark.range(-(-end // length)).mapInArrow(work, "of string, turn bigint, slot bigint")
 
 
 def number_rows(docs: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
@@ -94,24 +136,15 @@ def tempered_weights(docs: DataFrame, power: float = 0.7) -> dict[str | None, fl
 def place_documents(docs: DataFrame, weights: dict[str | None, float],
                     block_documents: int = BLOCK_DOCUMENTS, period: int = PERIOD) -> DataFrame:
     """``(row, block, slot)``: each document as a struct, its block within its source, and the block's slot."""
-    covered = F.coalesce(F.col("source").isin([s for s in weights if s is not None]), F.lit(None in weights))
-    if docs.where(~covered).limit(1).count():
+    spark = docs.sparkSession
+    blocks = {r[0]: -(-r[1] // block_documents) for r in docs.groupBy("source").count().collect()}
+    if blocks.keys() - weights.keys():
         raise ValueError("a source has no target weight")
-    slots = whole_slots(weights, period)
-    served = pfair_period(slots)
-    seen = dict.fromkeys(slots, -1)
-    table = []
-    for slot, source in enumerate(served):
-        seen[source] += 1
-        table.append((source, slots[source], seen[source], slot))
-    places = docs.sparkSession.createDataFrame(table, "of string, per_period bigint, turn bigint, place bigint")
-    rates = places.select("of", "per_period").distinct()
-    blocks = number_rows(docs).withColumn("block", F.floor(F.col("number") / block_documents))
-    rated = blocks.join(F.broadcast(rates), F.col("source").eqNullSafe(F.col("of"))).select(
-        "row", "source", "block", F.floor(F.col("block") / F.col("per_period")).alias("round"),
-        (F.col("block") % F.col("per_period")).alias("in_round"))
-    return rated.join(F.broadcast(places), F.col("source").eqNullSafe(F.col("of")) & (F.col("in_round") == F.col("turn"))).select(
-        "row", "block", (F.col("round") * period + F.col("place")).alias("slot"))
+    # Stored, so that the join is planned by the schedule's true size.
+    places = stored(schedule_blocks(spark, weights, blocks, period), f"{fresh_dir(spark, 'mix')}/slots")
+    numbered = number_rows(docs).withColumn("block", F.floor(F.col("number") / block_documents))
+    return numbered.join(places, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("turn"))).select(
+        "row", "block", "slot")
 
 
 def schedule_documents(docs: DataFrame, weights: dict[str | None, float], block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:

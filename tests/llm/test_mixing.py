@@ -1,19 +1,28 @@
 """Source mixing: every prefix of the schedule keeps the target weights to within one block."""
 
+from fractions import Fraction
+
 import pytest
 
 from reelscope.llm import mixing
 
 
-@pytest.mark.parametrize("weights", [{"a": 5, "b": 1, "c": 1}, {"a": 0.5, **{f"s{i}": 0.05 for i in range(10)}}, {None: 1}])
-def test_deviation_stays_below_one_block(weights):
-    slots = mixing.whole_slots(weights, 1000)
-    assert sum(slots.values()) == 1000
-    served = dict.fromkeys(slots, 0)
-    for t, source in enumerate(mixing.pfair_period(slots), 1):
-        served[source] += 1
-        assert all(abs(served[s] - n * t / 1000) < 1 for s, n in slots.items())
-    assert served == slots
+@pytest.mark.parametrize("weights", [
+    {"a": 5, "b": 1, "c": 1}, {"a": 0.5, **{f"s{i}": 0.05 for i in range(10)}}, {None: 1},
+    {"hot": 1e7**0.7, **{f"s{i}": (1000.0 + i) ** 0.7 for i in range(40)}}, {f"s{i}": 1 / (i + 1) for i in range(300)}])
+def test_deviation_from_the_weights_stays_below_one_block(weights):
+    shares = mixing.exact_shares(list(weights.values()))
+    total = sum(shares)
+    assert all(Fraction(n, total) == Fraction(w) / sum(map(Fraction, weights.values())) for n, w in zip(shares, weights.values()))
+    length = max(100, mixing.turn_length(shares))
+    served = [0] * len(shares)
+    for start in range(0, 12 * length, length):
+        for slot, source, block in mixing.pfair_slots(shares, start, start + length):
+            assert block == served[source]
+            served[source] += 1
+            if slot % 7 == 0 or slot < 500:
+                assert all(abs(n * total - share * (slot + 1)) < total for n, share in zip(served, shares))
+    assert sum(served) == 12 * length
 
 
 def test_documents_keep_their_columns_and_follow_the_schedule(spark, monkeypatch):
