@@ -46,3 +46,11 @@ def test_unknown_source_is_refused_and_nothing_gives_nothing(spark):
     with pytest.raises(ValueError):
         mixing.schedule_documents(spark.createDataFrame([(1, "x")], "doc_id int, source string"), {"y": 1.0})
     assert mixing.mix_sources(spark.createDataFrame([], "doc_id int, source string"), {}).count() == 0
+
+
+def test_more_sources_than_slots_in_a_period(spark):
+    n = mixing.PERIOD + 2000
+    df = spark.range(n + 5000).selectExpr("id as doc_id", f"concat('s', least(id, {n})) as source")
+    placed = mixing.schedule_documents(df, mixing.tempered_weights(df)).select("source", "block", "slot").collect()
+    assert len(placed) == n + 5000
+    assert len({r["slot"] for r in placed}) == len({(r["source"], r["block"]) for r in placed})
