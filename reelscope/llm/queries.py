@@ -8,8 +8,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm import bpe, exact_dedup, mixing, near_dedup, quality, repeats, topk_search, toxicity, url_filter
-from reelscope.llm.columns import read_corpus_table
+from reelscope.llm import (
+    bpe, exact_dedup, line_dedup, mixing, near_dedup, quality, repeats, topk_search, toxicity, url_filter,
+)
+from reelscope.llm.columns import read_corpus_table, sha256_hex
 from reelscope.llm.url_filter import ALLOW, BLOCK, UrlRule
 
 URL_RULES = [UrlRule(BLOCK, "net/"), UrlRule(ALLOW, "example.net/en/"),
@@ -82,3 +84,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document in a mix that lifts small sources."""
     docs = read_corpus_table(spark, tables_dir, "documents").select("doc_id", "source", "n_chars")
     return mixing.schedule_documents(docs, mixing.tempered_weights(docs)).select("doc_id", "source", "block", "slot")
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without lines of ten characters or more that earlier documents hold."""
+    cleaned = line_dedup.drop_repeated_lines(spark, read_corpus_table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", sha256_hex(F.col("kept")).alias("kept_sha256"))
