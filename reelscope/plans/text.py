@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.functions.text import alnum_tokens, tokenize, tokens_sql, word_tokens
-from reelscope.operators import crawls, sampling, tokens
+from reelscope.operators import crawls, sampling, similar_films, tokens
 from reelscope.plans.reviews import MERGE_REVIEW_CRAWLS_SQL
 from reelscope.sources.tables import read_table
 
@@ -70,6 +70,11 @@ def unknown_frequent_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokens.unknown_tokens(_current(spark, tables_dir), _alnum(), lex)
 
 
+def similar_films_by_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five films whose reviews use the most similar words, for each film."""
+    return similar_films.similar_films(spark, tokens.title_token_counts(_current(spark, tables_dir), _alnum()))
+
+
 def token_pair_pmi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token pairs co-occurring in reviews more than chance, by pointwise mutual information."""
     return tokens.pair_pmi(_current(spark, tables_dir), _alnum())
@@ -137,3 +142,15 @@ p AS (SELECT x.token AS a, y.token AS b, count(*) AS n_ab FROM s x JOIN s y
 SELECT p.a, p.b, p.n_ab, ln(p.n_ab * r.total / (na.n * nb.n)) AS pmi
 FROM p JOIN nt na ON na.token = p.a JOIN nt nb ON nb.token = p.b, r
 """
+
+SIMILAR_FILMS_BY_TOKENS_SQL = f"""
+WITH c AS (SELECT movie_title, token, count(*) AS n FROM ({_ALNUM_OCC}) GROUP BY 1, 2),
+l AS (SELECT movie_title, sqrt(sum(n * n)) AS len FROM c GROUP BY 1),
+p AS (SELECT a.movie_title, b.movie_title AS other_title, sum(a.n * b.n) AS dot
+      FROM c a JOIN c b ON a.token = b.token AND a.movie_title <> b.movie_title GROUP BY 1, 2),
+s AS (SELECT p.movie_title, other_title, CAST(dot / (x.len * y.len) AS DOUBLE) AS cosine
+      FROM p JOIN l x ON x.movie_title = p.movie_title JOIN l y ON y.movie_title = other_title)
+SELECT movie_title, rank, other_title, cosine FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY movie_title ORDER BY round(cosine, 12) DESC, other_title) AS INT) AS rank FROM s)
+WHERE rank <= 5
+"""
