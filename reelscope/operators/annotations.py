@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,62 +71,144 @@ def label_confusion(pairs: DataFrame, row: str, col: str, with_share: bool = Fal
     return g
 
 
-def dawid_skene(labels: DataFrame, iterations: int = 30, tolerance: float = 1e-4,
-                smoothing: float = 0.01) -> tuple[DataFrame, DataFrame]:
-    """Joint estimate of annotator confusion matrices and true comment labels by EM.
-
-    Starts from the vote shares of each comment, then alternates: the M-step
-    estimates class priors and each annotator's confusion matrix
-    ``P(label given | true class)`` from the soft truths (with additive
-    smoothing); the E-step sets each comment's posterior over true classes
-    proportional to ``prior x product of its annotators' likelihoods``
-    (computed in log space).  Stops when no posterior moves more than
-    ``tolerance``.  Each round's posteriors are checkpointed.
-
-    Returns ``(truth, confusion)``: ``comment_id, label, p_positive,
-    p_negative, p_neutral`` and ``annotator, true_label, given_label, p``.
+# An annotator whose comments hold less than this much of a true label says nothing about it.
+LEAST_MASS = 1e-6
+# Longest extrapolation tried at first, in steps of a round.
+LONGEST_LEAP = 64.0
+
+
+@dataclass
+class AnnotatorModel:
+    """Priors of the true labels and each annotator's confusion matrix (annotator, true label, given label)."""
+
+    annotators: list[str]
+    labels: list[str]
+    prior: np.ndarray
+    confusion: np.ndarray
+    expected: np.ndarray | None = None
+
+    def truths(self, annotator: np.ndarray, given: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """True-label probabilities of comments whose votes start at ``first``."""
+        weights = self.prior * np.multiply.reduceat(self.confusion[annotator, :, given], first, axis=0)
+        return weights / weights.sum(axis=1, keepdims=True)
+
+
+def _vote_arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Annotator and label numbers of all votes in a batch, and where each row's votes start."""
+    votes = batch.column("votes")
+    both = votes.flatten()
+    return both.field("annotator").to_numpy(), both.field("given").to_numpy(), np.cumsum(votes.value_lengths().to_numpy()) - votes.value_lengths().to_numpy()
+
+
+def _numbered_votes(votes: DataFrame, annotators: list[str], labels: list[str]) -> DataFrame:
+    """``comment_id, votes``: sorted (annotator, given label) numbers of each comment."""
+    spark = votes.sparkSession
+    people = spark.createDataFrame(list(enumerate(annotators)), "number int, annotator string")
+    label = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("label")).cast("int") - 1
+    numbered = votes.join(people, "annotator").select("comment_id", F.struct(F.col("number").alias("annotator"), label.alias("given")).alias("vote"))
+    return numbered.groupBy("comment_id").agg(F.array_sort(F.collect_list("vote")).alias("votes"))
+
+
+def _next_estimate(patterns: DataFrame, model: AnnotatorModel, from_shares: bool = False) -> AnnotatorModel:
+    """One round: true labels from ``model`` (or from vote shares), then priors and confusion matrices from those."""
+    people, k = len(model.annotators), len(model.labels)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expected, mass = np.zeros(people * k * k), np.zeros(k)
+        for batch in batches:
+            annotator, given, first = _vote_arrays(batch)
+            if not len(first):
+                continue
+            n, size = batch.column("n").to_numpy(), np.diff(np.append(first, len(given)))
+            if from_shares:
+                truth = np.add.reduceat(np.eye(k)[given], first, axis=0) / size[:, None]
+            else:
+                truth = model.truths(annotator, given, first)
+            truth = truth * n[:, None]
+            mass += truth.sum(axis=0)
+            slot = (annotator[:, None] * k + np.arange(k)) * k + given[:, None]
+            expected += np.bincount(slot.ravel(), np.repeat(truth, size, axis=0).ravel(), len(expected))
+        values = np.concatenate([mass, expected])
+        slots = np.flatnonzero(values)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(values[slots])], names=["slot", "value"])
+
+    sums = np.zeros(k + people * k * k)
+    for slot, value in patterns.mapInArrow(work, "slot bigint, value double").groupBy("slot").agg(F.sum("value")).collect():
+        sums[slot] = value
+    expected = sums[k:].reshape(people, k, k)
+    total = expected.sum(axis=2, keepdims=True)
+    return AnnotatorModel(model.annotators, model.labels, sums[:k] / sums[:k].sum(),
+                          np.where(total >= LEAST_MASS, expected / np.maximum(total, LEAST_MASS), 0.0), expected)
+
+
+def _leap(old: np.ndarray, middle: np.ndarray, new: np.ndarray, length: float) -> np.ndarray:
+    """Move on along the last two steps; values that would leave (0, 1] stay as they are."""
+    ahead = old + 2 * length * (middle - old) + length ** 2 * (new - 2 * middle + old)
+    ahead = np.where((ahead > 0) & (ahead <= 1), ahead, new)
+    total = ahead.sum(axis=-1, keepdims=True)
+    return np.divide(ahead, total, out=np.zeros_like(ahead), where=total > 0)
+
+
+def fit_annotator_model(patterns: DataFrame, annotators: list[str], labels: list[str], tolerance: float) -> AnnotatorModel:
+    """Expectation maximisation to a fixed point, sped up by squared extrapolation.
+
+    After every two rounds the estimate leaps ahead along its path, which saves
+    about two rounds in three.  Leaps get shorter whenever one did not help,
+    down to plain rounds, so the search always settles.
+    """
+    start = AnnotatorModel(annotators, labels, np.zeros(len(labels)), np.zeros((len(annotators), len(labels), len(labels))))
+    old = _next_estimate(patterns, start, from_shares=True)
+    reach, moved_before = LONGEST_LEAP, np.inf
+    while True:
+        middle = _next_estimate(patterns, old)
+        new = _next_estimate(patterns, middle)
+        values = [np.concatenate([m.prior, m.confusion.ravel()]) for m in (old, middle, new)]
+        moved = np.abs(values[2] - values[1]).max()
+        if moved <= tolerance:
+            return middle
+        if moved > moved_before:
+            reach = max(1.0, reach / 4)
+        moved_before = moved
+        first, bend = np.linalg.norm(values[1] - values[0]), np.linalg.norm(values[2] - 2 * values[1] + values[0])
+        length = min(reach, max(1.0, first / bend)) if bend else 1.0
+        old = AnnotatorModel(annotators, labels, _leap(old.prior, middle.prior, new.prior, length),
+                             _leap(old.confusion, middle.confusion, new.confusion, length))
+
+
+def estimate_annotators(labels: DataFrame, tolerance: float = 5e-4) -> tuple[DataFrame, DataFrame]:
+    """Joint estimate of the annotators' confusion matrices and the comments' true labels, without smoothing.
+
+    Rounds start from each comment's vote shares and end when a further one moves
+    no prior or probability by more than ``tolerance``.  They work on the distinct
+    vote patterns, which are far fewer than the comments; tasks sum up expected
+    counts, and only the model itself (some numbers per annotator) is held by
+    the driver between rounds.
+
+    Returns ``(truth, confusion)``: ``comment_id, truth`` with a map from label
+    to probability, and ``annotator, true_label, given_label, prior, expected_n,
+    probability``; a probability is null where the annotator saw (almost) no
+    comment of that true label.
     """
-    votes = latest_votes(labels).where(F.col("label").isin(list(LABELS))).checkpoint()
-    classes = F.explode(F.array(*[F.lit(x) for x in LABELS])).alias("k")
-    post = (votes.groupBy("comment_id", "label").agg(F.count(F.lit(1)).alias("c"))
-            .join(votes.groupBy("comment_id").agg(F.count(F.lit(1)).alias("t")), "comment_id")
-            .select("comment_id", F.col("label").alias("k"), (F.col("c") / F.col("t")).alias("p")))
-    full = votes.select("comment_id").distinct().select("comment_id", classes)
-    post = full.join(post, ["comment_id", "k"], "left").select(
-        "comment_id", "k", F.coalesce(F.col("p"), F.lit(0.0)).alias("p")).checkpoint()
-    confusion = None
-    for _ in range(iterations):
-        n_comments = post.groupBy("k").agg(F.sum("p").alias("mass"))
-        prior = n_comments.select("k", (F.col("mass") / F.sum("mass").over(
-            Window.partitionBy())).alias("prior"))
-        soft = votes.join(post, "comment_id")
-        counts = soft.groupBy("annotator", "k", "label").agg(F.sum("p").alias("m"))
-        grid = (votes.select("annotator").distinct()
-                .select("annotator", classes)
-                .select("annotator", "k", F.explode(F.array(*[F.lit(x) for x in LABELS])).alias("label")))
-        cm = grid.join(counts, ["annotator", "k", "label"], "left").select(
-            "annotator", "k", "label", (F.coalesce(F.col("m"), F.lit(0.0)) + smoothing).alias("m"))
-        w = Window.partitionBy("annotator", "k")
-        confusion = cm.select("annotator", "k", "label", (F.col("m") / F.sum("m").over(w)).alias("pi"))
-        loglik = (votes.join(confusion, ["annotator", "label"])
-                  .groupBy("comment_id", "k").agg(F.sum(F.log("pi")).alias("ll")))
-        score = loglik.join(prior, "k").select("comment_id", "k", (F.col("ll") + F.log("prior")).alias("s"))
-        wc = Window.partitionBy("comment_id")
-        new_post = score.select(
-            "comment_id", "k", F.exp(F.col("s") - F.max("s").over(wc)).alias("e")).select(
-            "comment_id", "k", (F.col("e") / F.sum("e").over(wc)).alias("p"))
-        new_post = new_post.join(post.withColumnRenamed("p", "old"), ["comment_id", "k"]).checkpoint()
-        delta = new_post.agg(F.max(F.abs(F.col("p") - F.col("old")))).first()[0]
-        new_post = new_post.drop("old")
-        confusion = confusion.checkpoint() if delta is None or delta < tolerance else confusion
-        post = new_post
-        if delta is None or delta < tolerance:
-            break
-    wide = post.groupBy("comment_id").agg(
-        *[F.max(F.when(F.col("k") == lab, F.col("p"))).alias(name)
-          for lab, name in zip(LABELS, ("p_positive", "p_negative", "p_neutral"))],
-        F.max(F.struct("p", "k"))["k"].alias("label"))
-    truth = wide.select("comment_id", "label", "p_positive", "p_negative", "p_neutral")
-    conf = confusion.select("annotator", F.col("k").alias("true_label"), F.col("label").alias("given_label"),
-                            F.col("pi").alias("p"))
-    return truth, conf
+    spark = labels.sparkSession
+    votes = latest_votes(labels).where("label IS NOT NULL AND annotator IS NOT NULL").checkpoint()
+    truth_schema = "comment_id bigint, truth map<string,double>"
+    confusion_schema = "annotator string, true_label string, given_label string, prior double, expected_n double, probability double"
+    people, classes = (sorted(r[0] for r in votes.select(c).distinct().collect()) for c in ("annotator", "label"))
+    if not people:
+        return spark.createDataFrame([], truth_schema), spark.createDataFrame([], confusion_schema)
+    comments = _numbered_votes(votes, people, classes)
+    patterns = comments.groupBy("votes").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    model = fit_annotator_model(patterns, people, classes, tolerance)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                shares = model.truths(*_vote_arrays(batch))
+                truth = pa.array([list(zip(classes, row)) for row in shares.tolist()], pa.map_(pa.string(), pa.float64()))
+                yield pa.RecordBatch.from_arrays([batch.column("comment_id"), truth], names=["comment_id", "truth"])
+
+    mass = model.expected.sum(axis=2)
+    rows = [(person, true, given, float(model.prior[t]), float(model.expected[a, t, g]),
+             float(model.confusion[a, t, g]) if mass[a, t] >= LEAST_MASS else None)
+            for a, person in enumerate(people) for t, true in enumerate(classes) for g, given in enumerate(classes)]
+    return comments.mapInArrow(work, truth_schema), spark.createDataFrame(rows, confusion_schema)

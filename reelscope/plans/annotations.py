@@ -46,26 +46,34 @@ def legacy_vs_lexicon_agreement(spark: SparkSession, tables_dir: str) -> DataFra
     return out.select("legacy", "lexicon_label", F.col("n").cast("bigint"))
 
 
+def _true_labels(truth: DataFrame) -> DataFrame:
+    """The likeliest label of each comment (ties: greatest), and the probability of every label."""
+    names = zip(annotations.LABELS, ("p_positive", "p_negative", "p_neutral"))
+    best = F.array_max(F.transform(F.map_entries("truth"), lambda e: F.struct(e["value"], e["key"].alias("label"))))["label"]
+    return truth.select("comment_id", best.alias("label"), *[
+        F.coalesce(F.try_element_at("truth", F.lit(label)), F.lit(0.0)).alias(name) for label, name in names])
+
+
 def annotator_truth_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each comment's inferred true label and class probabilities (Dawid-Skene EM)."""
+    """Each comment's inferred true label and class probabilities."""
     checkpoint_root(spark)
-    truth, _ = annotations.dawid_skene(_labels(spark, tables_dir))
-    return truth
+    truth, _ = annotations.estimate_annotators(_labels(spark, tables_dir))
+    return _true_labels(truth)
 
 
 def annotator_confusion_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often each annotator gives each label to comments of each true label (Dawid-Skene EM)."""
+    """How often each annotator gives each label to comments of each true label."""
     checkpoint_root(spark)
-    _, confusion = annotations.dawid_skene(_labels(spark, tables_dir))
+    _, confusion = annotations.estimate_annotators(_labels(spark, tables_dir))
     return confusion
 
 
 def write_annotator_truth(spark: SparkSession, tables_dir: str, out_dir: str, mode: str = "errorifexists") -> dict[str, str]:
-    """Write the inferred truths and every annotator's estimated confusion matrix."""
+    """Write the inferred truths and every annotator's confusion matrix, both from one estimation."""
     checkpoint_root(spark)
-    truth, confusion = annotations.dawid_skene(_labels(spark, tables_dir))
+    truth, confusion = annotations.estimate_annotators(_labels(spark, tables_dir))
     paths = {"truth": f"{out_dir}/truth", "confusion": f"{out_dir}/confusion"}
-    truth.write.mode(mode).parquet(paths["truth"])
+    _true_labels(truth).write.mode(mode).parquet(paths["truth"])
     confusion.write.mode(mode).parquet(paths["confusion"])
     return paths
 

@@ -56,8 +56,8 @@ def test_em_recovers_truth_from_noisy_annotators(spark):
             lab = y if rnd.random() < acc else rnd.choice([x for x in labels if x != y])
             rows.append((c, ann, lab, t))
     df = spark.createDataFrame(rows, "comment_id long, annotator string, sentiment string, labelled_at timestamp_ntz")
-    est, conf = annotations.dawid_skene(df)
-    got = {r.comment_id: r.label for r in est.collect()}
+    est, conf = annotations.estimate_annotators(df)
+    got = {r.comment_id: max(r.truth, key=r.truth.get) for r in est.collect()}
     accuracy = sum(got[c] == y for c, y in truth.items()) / len(truth)
     votes = {}
     for c, _, lab, _ in rows:
@@ -66,7 +66,7 @@ def test_em_recovers_truth_from_noisy_annotators(spark):
     majority_accuracy = sum(majority[c] == y for c, y in truth.items()) / len(truth)
     assert accuracy >= majority_accuracy
     diag = {r.annotator: r.p for r in conf.where(F.col("true_label") == F.col("given_label"))
-            .groupBy("annotator").agg(F.avg("p").alias("p")).collect()}
+            .groupBy("annotator").agg(F.avg("probability").alias("p")).collect()}
     assert diag["good1"] > diag["noisy"] and diag["good2"] > diag["noisy"]
 
 
