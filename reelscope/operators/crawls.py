@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.functions.parsing import NO_TEXT, NO_TITLE, parse_rating, parse_review_time
-from reelscope.functions.text import is_blank
+from reelscope.functions.text import default_if_absent, is_blank
+from reelscope.operators import extract
+from reelscope.sources.snapshots import is_usable
 
 REVIEW_COLUMNS = ("comment_id", "link", "movie_title", "review_contents",
                   "review_rating", "review_timestamp", "crawled_at")
@@ -33,6 +35,21 @@ def latest_per_comment(reviews: DataFrame) -> DataFrame:
     return best.select("w.r.*")
 
 
+def page_comments(snapshots: DataFrame) -> DataFrame:
+    """The comments of all usable review pages as crawl rows.
+
+    The fetch time is the crawl time, and the page's heading the film title.
+    Items that are no comments (no field, or an id other than ``c<number>``) are left out.
+    """
+    pages = snapshots.where((F.col("kind") == "reviews") & is_usable(F.col("status"), F.col("html")))
+    titled = pages.withColumn("movie_title", default_if_absent(extract.page_title(extract.without_noise(F.col("html"))), NO_TITLE))
+    items = extract.review_items(titled, carry=("movie_title",))
+    number = F.regexp_extract("item_id", r"^c([0-9]+)$", 1)
+    kept = items.withColumn("comment_id", F.when(number != "", number.try_cast("bigint"))).where(
+        F.col("comment_id").isNotNull() & F.coalesce("review_contents", "review_rating", "review_timestamp").isNotNull())
+    return kept.withColumn("crawled_at", F.col("fetched_at")).select(*REVIEW_COLUMNS)
+
+
 def upsert_comments(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge a crawl batch into a current review table by ``comment_id``.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from reelscope.functions.parsing import parse_release_date
 from reelscope.functions.text import collapse_ws
 
 
@@ -37,6 +38,20 @@ def normalized_matches(review_titles: DataFrame, catalog: DataFrame) -> DataFram
     return j.groupBy("movie_title", "movie_code").agg(F.max(F.col("movie_title") == F.col("title")).alias("exact"))
 
 
+def film_of_title(review_titles: DataFrame, films: DataFrame) -> DataFrame:
+    """``movie_title, n_films, movie_code, release_day``: the film a title stands for after normalisation.
+
+    ``films`` has one row per film.  A title that several films share is not
+    guessed: its code and day are null.
+    """
+    norm = films.where(F.col("title").isNotNull()).select(
+        normalize_title(F.col("title")).alias("norm"), "movie_code", parse_release_date(F.col("release_date")).alias("release_day"))
+    alone = F.col("n_films") == 1
+    counted = norm.groupBy("norm").agg(F.count(F.lit(1)).alias("n_films"), F.min("movie_code").alias("code"), F.min("release_day").alias("day"))
+    return review_titles.where(F.col("movie_title").isNotNull()).distinct().withColumn("norm", normalize_title(F.col("movie_title"))).join(
+        counted, "norm").select("movie_title", "n_films", F.when(alone, F.col("code")).alias("movie_code"), F.when(alone, F.col("day")).alias("release_day"))
+
+
 def unmatched_titles(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
     """Review titles equal to no catalog title, with row and comment counts."""
     counts = reviews.groupBy("movie_title").agg(

@@ -117,3 +117,27 @@ def pair_pmi(texts: DataFrame, tokens: Column, min_reviews: int = 20) -> DataFra
     j = counts.join(na, "a").join(nb, "b")
     pmi = F.log(F.col("n_ab") * F.lit(float(r_total)) / (F.col("n_a") * F.col("n_b")))
     return j.select("a", "b", F.col("n_ab").cast("bigint"), pmi.cast("double").alias("pmi"))
+
+
+def release_shift(texts: DataFrame, tokens: Column, release_days: DataFrame) -> DataFrame:
+    """How much more (``z`` above 0) or less each token is used after a film's release than before.
+
+    ``texts`` has ``movie_title, review_time``; ``release_days`` one day per title.
+    ``z`` is the two-sample test of proportions over reviews that hold the token.
+    Each review also counts once without a token, so the sizes of both samples
+    come from the same aggregation as the token counts.
+    """
+    dated = texts.where(F.col("review_time").isNotNull()).join(release_days.withColumnRenamed("title", "movie_title"), "movie_title")
+    before = F.col("review_time") < F.col("release_day").cast("timestamp_ntz")
+    held = F.array_append(F.array_distinct(tokens), F.lit(None).cast("string"))
+    counts = dated.select(before.alias("before"), F.explode(held).alias("token")).groupBy("token").agg(
+        F.count_if("before").alias("n_before"), F.count_if(~F.col("before")).alias("n_after"))
+    total = counts.where(F.col("token").isNull())
+    sized = counts.where(F.col("token").isNotNull()).select(
+        "*", total.select("n_before").scalar().cast("double").alias("b"), total.select("n_after").scalar().cast("double").alias("a"))
+    a, b, p = F.col("a"), F.col("b"), F.col("p")
+    shares = sized.withColumn("p", (F.col("n_before") + F.col("n_after")) / (a + b)).select(
+        "*", F.try_divide("n_before", b).alias("share_before"), F.try_divide("n_after", a).alias("share_after"))
+    spread = F.sqrt(p * (1 - p) * (F.try_divide(F.lit(1.0), a) + F.try_divide(F.lit(1.0), b)))
+    return shares.select("token", "n_before", "n_after", "share_before", "share_after",
+                         F.try_divide(F.col("share_after") - F.col("share_before"), spread).alias("z"))

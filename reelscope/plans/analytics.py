@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.functions.parsing import WS_CLASS_SQL as _WS_CLASS
-from reelscope.functions.parsing import rating_sql, release_date_sql, review_time_sql, score_sql, strip_sql
-from reelscope.operators import catalog as cat_ops, crawls, ratings, release as rel, timeline
+from reelscope.functions.parsing import (
+    label_score, parse_rating, rating_sql, release_date_sql, review_time_sql, score_sql, strip_sql,
+)
+from reelscope.functions.text import alnum_tokens
+from reelscope.operators import aspects, catalog as cat_ops, crawls, ratings, release as rel, sentiment, timeline
 from reelscope.plans.catalog import CATALOG_CURRENT_SQL
 from reelscope.plans.features import LABELLED_CRAWL_TIME_SQL, RELEASE_FEATURES_SQL
 from reelscope.plans.inputs import catalog_listings, labelled_review_facts, review_facts
@@ -98,6 +101,19 @@ def review_burst_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeline.rating_bursts(_current_facts(spark, tables_dir))
 
 
+def rating_attack_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release ratings of films under suspected rating attacks, with and without the attacked hours."""
+    return timeline.burst_impact(_current_facts(spark, tables_dir), catalog_listings(spark, tables_dir))
+
+
+def aspect_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What reviewers praise or criticise in each film: acting, story, music or visuals."""
+    scored = sentiment.score_texts(_current(spark, tables_dir), "review_contents", read_table(spark, tables_dir, "sentiment_lexicon"))
+    rows = scored.select("movie_title", "review_contents", label_score(F.col("sentiment")).alias("score"),
+                         parse_rating(F.col("review_rating")).alias("rating"))
+    return aspects.aspect_scores(rows, alnum_tokens(F.col("review_contents")))
+
+
 def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Histogram of ratings 0-10 (and -1 for missing or out of range) per film."""
     return ratings.rating_histogram(_current(spark, tables_dir))
@@ -238,6 +254,22 @@ s AS (SELECT *, avg(n_low) OVER (PARTITION BY movie_title) AS mean_low,
 SELECT movie_title, hour, n, n_low, mean_low, sd_low FROM s WHERE n_low >= 5 AND n_low > mean_low + 3 * sd_low
 """
 
+RATING_ATTACK_IMPACT_SQL = f"""
+WITH b AS ({REVIEW_BURST_DETECTION_SQL}),
+r AS (SELECT c.movie_title, t, rating, b.hour IS NOT NULL AS gone FROM ({_CUR}) c
+      LEFT JOIN b ON b.movie_title = c.movie_title AND b.hour = date_trunc('hour', t)
+      WHERE c.movie_title IN (SELECT movie_title FROM b)),
+a AS (SELECT movie_title, count(*) FILTER (gone) AS n_removed, avg(rating) AS total, avg(rating) FILTER (NOT gone) AS total_w
+      FROM r GROUP BY 1),
+p AS (SELECT movie_title,
+        avg(rating) FILTER (t < rd) AS x0, avg(rating) FILTER (t <= rd + INTERVAL 7 DAY) AS x7,
+        avg(rating) FILTER (t <= rd + INTERVAL 14 DAY) AS x14, avg(rating) FILTER (t < rd AND NOT gone) AS y0,
+        avg(rating) FILTER (t <= rd + INTERVAL 7 DAY AND NOT gone) AS y7,
+        avg(rating) FILTER (t <= rd + INTERVAL 14 DAY AND NOT gone) AS y14
+      FROM r JOIN ({_DATES}) ON title = movie_title GROUP BY 1)
+SELECT movie_title, n_removed, total, x0, x7, x14, total_w, y0, y7, y14 FROM a LEFT JOIN p USING (movie_title)
+"""
+
 RATING_DISTRIBUTION_SQL = f"SELECT movie_title, {_BUCKET} AS bucket, count(*) AS n FROM ({_CUR}) GROUP BY 1, 2"
 
 PLACEHOLDER_STATS_SQL = f"""

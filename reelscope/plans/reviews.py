@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from reelscope.functions.parsing import (
     parse_rating, parse_release_date, parse_review_time, rating_sql, release_date_sql, review_time_sql, strip_sql,
 )
+from reelscope.functions import text
 from reelscope.functions.text import tokenize, tokens_sql
-from reelscope.operators import crawls, release as rel, sentiment
+from reelscope.operators import catalog, crawls, release as rel, sentiment, titles
 from reelscope.plans.inputs import catalog_listings, review_facts
+from reelscope.session import fresh_dir
 from reelscope.sources.csv_io import write_csv
 from reelscope.sources.tables import read_table
+from reelscope.streaming import review_table
 
 
 def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,6 +89,45 @@ def write_merge_review_crawls(spark: SparkSession, tables_dir: str, current_dir:
     return out_dir
 
 
+def consolidate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per comment over all crawls and all stored review pages."""
+    return write_consolidate_reviews(spark, tables_dir, fresh_dir(spark, "review-table"))
+
+
+def write_consolidate_reviews(spark: SparkSession, tables_dir: str, table_dir: str) -> DataFrame:
+    """Bring the consolidated review table at ``table_dir`` up to date; later calls only read new files."""
+    review_table.update_review_table(spark, tables_dir, table_dir)
+    return review_table.read_review_table(spark, table_dir)
+
+
+def review_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current comment with its parsed time and rating, sentiment, matched film and days from release."""
+    return _review_facts(spark, tables_dir, consolidate_reviews(spark, tables_dir))
+
+
+def write_review_fact_table(spark: SparkSession, tables_dir: str, table_dir: str, out_dir: str, mode: str = "errorifexists") -> str:
+    """Bring the consolidated review table up to date and write the fact table made from it."""
+    _review_facts(spark, tables_dir, write_consolidate_reviews(spark, tables_dir, table_dir)).write.mode(mode).parquet(out_dir)
+    return out_dir
+
+
+def _review_facts(spark: SparkSession, tables_dir: str, current: DataFrame) -> DataFrame:
+    scored = sentiment.score_texts(current, "review_contents", read_table(spark, tables_dir, "sentiment_lexicon"))
+    films = catalog.current_listings(read_table(spark, tables_dir, "film_catalog"))
+    matched = scored.join(titles.film_of_title(current.select("movie_title"), films), "movie_title", "left")
+    time = parse_review_time(F.col("review_timestamp"), F.col("crawled_at"))
+    return matched.withColumn("review_time", time).select(
+        "comment_id", "movie_title", F.coalesce("n_films", F.lit(0)).cast("bigint").alias("n_films"), "movie_code", "release_day",
+        "review_time", F.datediff(F.to_date("review_time"), "release_day").alias("days_from_release"),
+        parse_rating(F.col("review_rating")).alias("rating"), "compound", "sentiment")
+
+
+def join_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every crawled row's text as space-separated tokens, the form that sentiment scorers read."""
+    r = _reviews(spark, tables_dir)
+    return r.select("comment_id", "crawled_at", text.join_tokens(tokenize(F.col("review_contents"))).alias("processed_text"))
+
+
 def review_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Comments whose text changed between crawls."""
     return crawls.text_versions(_reviews(spark, tables_dir))
@@ -118,6 +160,10 @@ PARSE_RELEASE_DATES_SQL = (
 
 TOKENIZE_REVIEWS_SQL = f"SELECT comment_id, crawled_at, {tokens_sql('review_contents')} AS tokens FROM movie_reviews"
 
+JOIN_TOKENS_SQL = (
+    f"SELECT comment_id, crawled_at, array_to_string({tokens_sql('review_contents')}, ' ') AS processed_text FROM movie_reviews"
+)
+
 _LATEST_ORDER = ("crawled_at DESC, review_contents DESC NULLS LAST, review_rating DESC NULLS LAST, "
                  "review_timestamp DESC NULLS LAST, link DESC, movie_title DESC")
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelscope.functions.parsing import parse_review_time, release_date_sql, review_time_sql
 from reelscope.functions.text import alnum_tokens, tokenize, tokens_sql, word_tokens
-from reelscope.operators import crawls, sampling, similar_films, tokens
+from reelscope.operators import crawls, sampling, similar_films, timeline, tokens
+from reelscope.plans.inputs import catalog_listings
 from reelscope.plans.reviews import MERGE_REVIEW_CRAWLS_SQL
 from reelscope.sources.tables import read_table
 
@@ -75,6 +77,13 @@ def similar_films_by_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar_films.similar_films(spark, tokens.title_token_counts(_current(spark, tables_dir), _alnum()))
 
 
+def release_shift_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that reviewers use more, or less, after a film's release than before it."""
+    current = _current(spark, tables_dir)
+    timed = current.withColumn("review_time", parse_review_time(F.col("review_timestamp"), F.col("crawled_at")))
+    return tokens.release_shift(timed, _alnum(), timeline.single_release_dates(catalog_listings(spark, tables_dir)))
+
+
 def token_pair_pmi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token pairs co-occurring in reviews more than chance, by pointwise mutual information."""
     return tokens.pair_pmi(_current(spark, tables_dir), _alnum())
@@ -154,3 +163,18 @@ SELECT movie_title, rank, other_title, cosine FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY movie_title ORDER BY round(cosine, 12) DESC, other_title) AS INT) AS rank FROM s)
 WHERE rank <= 5
 """
+
+RELEASE_SHIFT_TOKENS_SQL = f"""
+WITH d AS (SELECT title, min({release_date_sql('release_date')}) AS day FROM film_catalog WHERE title IS NOT NULL
+           GROUP BY title HAVING count(DISTINCT {release_date_sql('release_date')}) = 1),
+r AS (SELECT comment_id, t < day AS before, {_ALNUM} AS w FROM (
+        SELECT *, {review_time_sql('review_timestamp', 'crawled_at')} AS t FROM ({MERGE_REVIEW_CRAWLS_SQL}))
+      JOIN d ON title = movie_title WHERE t IS NOT NULL),
+s AS (SELECT count(*) FILTER (before) AS b, count(*) FILTER (NOT before) AS a FROM r),
+n AS (SELECT token, count(*) FILTER (before) AS n_before, count(*) FILTER (NOT before) AS n_after
+      FROM (SELECT before, unnest(list_distinct(w)) AS token FROM r) GROUP BY token)
+SELECT token, n_before, n_after, n_before / nullif(b, 0) AS share_before, n_after / nullif(a, 0) AS share_after,
+       (n_after / nullif(a, 0) - n_before / nullif(b, 0)) / nullif(sqrt((n_before + n_after) / (a + b)
+         * (1 - (n_before + n_after) / (a + b)) * (1 / nullif(a, 0) + 1 / nullif(b, 0))), 0) AS z
+FROM n, s
+"""

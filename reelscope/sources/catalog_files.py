@@ -52,21 +52,27 @@ def decoded_text(content: Column, encoding: Column, fallback: str = FALLBACK_ENC
     return text
 
 
+# A quoted part, with doubled marks inside; one that never closes runs to the end of the text.
+_QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"?'
+# A text falls into quoted parts where fields start, text up to the next mark, and marks inside fields.
+_PIECE = rf'(?<![^,\r\n]){_QUOTED}|[^"]++|"'
+
+
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
-    value = F.when(field.startswith('"'), inner).otherwise(field)
+    """Text of a field: its quoted part with single marks, and whatever follows that."""
+    quoted, inner = (F.regexp_extract(field, _QUOTED, group) for group in (0, 1))
+    value = F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), F.substr(field, F.length(quoted) + 1))).otherwise(field)
     return F.when(value != "", value)
 
 
 def csv_records(text: Column) -> Column:
     """Records of a CSV text, with stand-ins for commas and line breaks inside quotes.
 
-    Every other piece between quotation marks is quoted text; a doubled mark
-    only adds an empty piece between two quoted ones.
+    Only a mark at the start of a field opens a quoted part; any other one is text.
     """
-    pieces = F.transform(F.split(text, '"'), lambda piece, i: F.when(
-        i % 2 == 1, F.translate(piece, _IN_QUOTES, _STAND_INS)).otherwise(piece))
-    return F.split(F.array_join(pieces, '"'), "\r\n|\r|\n")
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(_PIECE), 0), lambda piece: F.when(
+        piece.startswith('"'), F.translate(piece, _IN_QUOTES, _STAND_INS)).otherwise(piece))
+    return F.split(F.array_join(pieces, ""), "\r\n|\r|\n")
 
 
 def csv_fields(record: Column) -> Column:

@@ -1,13 +1,16 @@
 """Catalog files in four encodings decode to the same rows; CSV round trips."""
 
 import codecs
+import csv
 import datetime as dt
+import io
 
 from pyspark.sql import functions as F
 
 from reelscope.operators import catalog
 from reelscope.sources import catalog_files
 from reelscope.sources.csv_io import read_csv, write_csv
+from reelscope.sources.tables import CATALOG_FILES
 
 # A catalog file made up for the test, written below in several encodings.
 TEXT = '영화명,개봉일,제작연도\r\n똠방각하,20231101,1990\r\n"a ""b""\nc",20231102,x\r\n\r\n'
@@ -35,6 +38,17 @@ def test_every_encoding_reads_back(spark):
     assert [r.file_id for r in rejected.collect()] == [4]
 
 
+def test_stray_marks_stay_in_their_field(spark):
+    # Records made up for the test, with quotation marks at the start, in the middle and at the end of fields.
+    fields = ['5" 디스크', '"a, ""b""\r\nc"', 'x"', '"q"tail', '"q"ta"il', '""', '"""x"""', 'a""b', '" "', "plain"]
+    text = "영화명,장르\r\n" + "".join(f"{a},{b}\r\n" for a in fields for b in fields) + '"open, ""end'
+    rows, _ = catalog_files.parse_catalog_files(spark.createDataFrame(
+        [(1, "f.csv", bytearray(text.encode()), dt.datetime(2023, 1, 1))], CATALOG_FILES))
+    want = [(r + [""])[:2] for r in list(csv.reader(io.StringIO(text, newline="")))[1:] if r]
+    got = [[r.title or "", r.genre or ""] for r in rows.collect()]
+    assert got == want and len(got) == 101
+
+
 def test_csv_round_trip(spark, tmp_path):
     df = spark.createDataFrame([("똠,\"x\"\ny", 1.0 / 3.0, dt.date(2023, 1, 2)), (None, None, None)],
                                "s string, d double, day date")

@@ -3,6 +3,7 @@
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelscope.functions.parsing import parse_rating, parse_review_time, start_of_hour
@@ -12,6 +13,7 @@ from reelscope.plans import pages, text
 from reelscope.session import fresh_dir
 from reelscope.sources import catalog_files
 from reelscope.sources.csv_io import read_csv, write_csv
+from reelscope.streaming.common import committed_attempts
 
 
 def one(spark, column):
@@ -83,3 +85,29 @@ def test_stopped_harvest_can_run_again(spark, small_tables):
     for name, path in first.items():
         a, b = spark.read.parquet(path), spark.read.parquet(second[name])
         assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def _same(spark, a, b):
+    a, b = spark.read.parquet(a), spark.read.parquet(b)
+    return a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_readers_take_tables_of_one_harvest(spark, small_tables, odd_tables):
+    out = fresh_dir(spark, "harvest")
+    pages.write_harvest(spark, odd_tables, out)
+    with pytest.raises(FileExistsError):
+        pages.write_harvest(spark, small_tables, out)
+    want = pages.write_harvest(spark, small_tables, fresh_dir(spark, "harvest"))
+    pages.write_harvest(spark, small_tables, out, mode="overwrite")
+    current = pages.harvest_tables(spark, out)
+    assert set(current) == set(want) and all(_same(spark, current[name], want[name]) for name in want)
+
+
+def test_stopped_chain_goes_on_from_its_harvest(spark, small_tables):
+    out = fresh_dir(spark, "chain")
+    pages.write_harvest(spark, small_tables, out)
+    path = pages.write_pages_to_release_features(spark, small_tables, out)
+    assert read_csv(spark, path).count() == pages.pages_to_release_features(spark, small_tables).count()
+    assert len(committed_attempts(spark, f"{out}/harvests")) == 1
+    with pytest.raises(FileExistsError):
+        pages.write_pages_to_release_features(spark, small_tables, out)
