@@ -27,6 +27,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from reelscope.llm.columns import named
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_WORDS = 1_000_000
 BATCH_TEXTS = 256
@@ -152,17 +154,19 @@ def _map_texts(df: DataFrame, source: str, target: str, keep: list[str], rank_fi
     """``df`` with binary column ``target`` made from column ``source`` and the columns ``keep``, in small batches."""
     shared = df.sparkSession.sparkContext.broadcast(rank_file)
     schema = T.StructType([*[df.schema[c] for c in keep], T.StructField(target, T.BinaryType())])
+    # Columns travel by number, as their names may hold dots.
+    number = {c: i for i, c in enumerate(dict.fromkeys([*keep, source]))}
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(shared.value, pattern)
         for batch in batches:
             for start in range(0, batch.num_rows, BATCH_TEXTS):
                 part = batch.slice(start, BATCH_TEXTS)
-                made = [work(encoder, value) for value in part.column(source).to_pylist()]
+                made = [work(encoder, value) for value in part.column(number[source]).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [*[part.column(c) for c in keep], pa.array(made, pa.binary())], names=schema.names)
+                    [*[part.column(number[c]) for c in keep], pa.array(made, pa.binary())], names=schema.names)
 
-    return df.select(*dict.fromkeys([*keep, source])).mapInArrow(convert, schema)
+    return df.select(*[named(c).alias(f"c{i}") for c, i in number.items()]).mapInArrow(convert, schema)
 
 
 def encode_texts(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:

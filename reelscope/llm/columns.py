@@ -12,6 +12,16 @@ def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFr
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def named(column: str) -> Column:
+    """A column by its exact name, which may hold dots."""
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
+def whole_row(df: DataFrame) -> Column:
+    """All columns of a row as one struct."""
+    return F.struct(*map(named, df.columns))
+
+
 def lower_a_to_z(text: Column) -> Column:
     """Lower-case A-Z and leave every other letter alone.
 

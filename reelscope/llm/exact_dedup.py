@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm.columns import lower_a_to_z, sha256_hex, stored
+from reelscope.llm.columns import lower_a_to_z, sha256_hex, stored, whole_row
 from reelscope.session import fresh_dir
 
 BUCKET_CAPACITY = 1_000_000
@@ -106,6 +106,6 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, capacity: int =
     """The rows of ``docs`` that stay, with all their columns."""
     stay = index_documents(spark, docs, capacity).select("keep_id", F.col("text_sha256").alias("keep_sha"))
     norm = lower_a_to_z(F.coalesce(F.col("text"), F.lit("")))
-    rows = docs.select("doc_id", sha256_hex(norm).alias("sha"), F.struct(*docs.columns).alias("row"))
+    rows = docs.select("doc_id", sha256_hex(norm).alias("sha"), whole_row(docs).alias("row"))
     kept = rows.join(stay, F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("sha") == F.col("keep_sha")), "left_semi")
     return kept.dropDuplicates(["doc_id", "sha"]).select("row.*")

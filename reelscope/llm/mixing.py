@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reelscope.llm.columns import stored
+from reelscope.llm.columns import named, stored, whole_row
 from reelscope.session import fresh_dir
 
 PERIOD = 10_000
@@ -115,8 +115,8 @@ def number_rows(docs: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) -> DataFr
     end, so a source of any size spreads over many tasks.
     """
     splits = max(1, -(-docs.count() // rows_per_split))
-    order = F.xxhash64(*[c for c, kind in docs.dtypes if "map<" not in kind])
-    keyed = docs.select(F.struct(*docs.columns).alias("row"), "source", order.alias("order")).withColumn(
+    order = F.xxhash64(*[named(c) for c, kind in docs.dtypes if "map<" not in kind])
+    keyed = docs.select(whole_row(docs).alias("row"), "source", order.alias("order")).withColumn(
         "split", F.pmod("order", F.lit(splits)))
     sizes = keyed.groupBy("source", "split").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("source").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)

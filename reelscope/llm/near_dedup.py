@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm.columns import stored
+from reelscope.llm.columns import stored, whole_row
 from reelscope.llm.hashing import mix, word_shingles
 from reelscope.operators.graph import connected_components
 from reelscope.session import fresh_dir
@@ -214,6 +214,6 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, p
     least = named.where("component is not null").groupBy("component").agg(F.min(place).alias("least")).select("least.*")
     stay = least.select("doc_id", "text_key").union(named.where("component is null").select("doc_id", "text_key")).toDF(
         "keep_id", "keep_key")
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct(*docs.columns).alias("row"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), whole_row(docs).alias("row"))
     kept = rows.join(stay, F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("text_key") == F.col("keep_key")), "left_semi")
     return kept.dropDuplicates(["doc_id", "text_key"]).select("row.*")

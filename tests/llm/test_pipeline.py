@@ -1,5 +1,7 @@
 """The corpus pipeline as a whole."""
 
+import pytest
+
 import corpus_pipeline
 from reelscope.llm import mixing
 
@@ -18,3 +20,18 @@ def test_result_is_in_mixed_order_over_several_files(spark, tmp_path, monkeypatc
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(got) == len(rows) and got == sorted(got)
+
+
+@pytest.mark.parametrize("rows", [0, 60])
+def test_all_stages_with_odd_column_names(spark, tmp_path, rows):
+    """Made-up documents; some columns are named like the stages' own or hold dots."""
+    text = lambda i: " ".join(f"word{(i * 7 + k * k) % 97}" for k in range(30 + i % 9))
+    made = [(i, text(i % 50) if i % 11 else None, "ab"[i % 2], "en", i, f"row {i}", 3) for i in range(rows)]
+    spark.createDataFrame(made, "doc_id bigint, text string, source string, `meta.lang` string, key bigint, row string, slot int").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 1, int(i % 3 == 0)) for i in range(rows)], "doc_id bigint, quality int, toxic int").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert {"doc_id", "source", "meta.lang", "key", "row", "slot", "token_ids", "n_tokens"} <= set(result.columns)
+    got = result.collect()
+    assert len(got) <= min(rows, 50) and all(r["row"] == f"row {r['doc_id']}" and r["meta.lang"] == "en" for r in got)
