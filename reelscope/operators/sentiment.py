@@ -17,10 +17,12 @@ The adjusted valences are summed; a non-zero sum moves 0.292 away from zero
 per "!" (at most four).  ``compound = round(S / sqrt(S^2 + 15), 4)`` and a
 text without lexicon words scores 0.
 
-The lexicon reaches every task as one value, a hash table of small maps, so
-every review is scored inside its own row with Spark's higher-order functions:
-no explode, no shuffle and no join back, however large or skewed the review
-table is.
+A lexicon of up to ``LOOKUP_ENTRIES`` entries reaches every task as one value, a
+hash table of small maps, so every review is scored inside its own row with
+Spark's higher-order functions: no explode, no shuffle and no join back,
+however large or skewed the review table is.  A larger lexicon stays a table: the
+distinct words of the distinct texts are joined with it, and Spark picks the kind
+of join by size.  Streams always use the lookup value.
 """
 
 from __future__ import annotations
@@ -41,6 +43,9 @@ EXCLAMATION_INCREMENT = 0.292
 MAX_EXCLAMATIONS = 4
 NORMALIZATION_ALPHA = 15.0
 
+# Largest lexicon that is handed to every task; about 10 MB.
+LOOKUP_ENTRIES = 100_000
+
 # Lexicon entries are looked up in one of this many small maps, picked by the token's hash.
 LOOKUP_MAPS = 1024
 
@@ -56,28 +61,45 @@ def lexicon_entry(lookup: str, token: Column) -> Column:
     return F.try_element_at(F.get(lookup, _lookup_map(token)), token)
 
 
+def _entries(lexicon: DataFrame) -> DataFrame:
+    """``token, entry``: of rows that share a lower-cased token, the one with the least valence and role counts."""
+    return lexicon.where(F.col("token").isNotNull()).groupBy(F.lower("token").alias("token")).agg(
+        F.min(F.struct("valence", "role")).alias("entry"))
+
+
 def lexicon_lookup(lexicon: DataFrame) -> Column:
     """The lexicon as an array of maps ``token -> (valence, role)``, one value for the whole query.
 
-    Spark works it out from the table when the query runs.  Of entries that
-    share a token, the one with the least valence and role counts.
+    Spark works it out from the table when the query runs.
     """
-    entries = (lexicon.where(F.col("token").isNotNull()).groupBy(F.lower("token").alias("token"))
-               .agg(F.min(F.struct("valence", "role")).alias("entry")))
-    maps = entries.groupBy(_lookup_map(F.col("token")).alias("at")).agg(
+    maps = _entries(lexicon).groupBy(_lookup_map(F.col("token")).alias("at")).agg(
         F.map_from_entries(F.collect_list(F.struct("token", "entry"))).alias("entries"))
     every = lexicon.sparkSession.range(LOOKUP_MAPS).select(F.col("id").cast("int").alias("at")).join(maps, "at", "left")
     ordered = every.agg(F.array_sort(F.collect_list(F.struct("at", "entries")), lambda x, y: x["at"] - y["at"]).alias("maps"))
     return ordered.select("maps.entries").scalar()
 
 
+def with_lexicon_entries(df: DataFrame, tokens: str, lexicon: DataFrame, entries: str = "__ent") -> DataFrame:
+    """Add the lexicon entry (or null) of every token in the array column ``tokens``."""
+    if df.isStreaming or lexicon.limit(LOOKUP_ENTRIES + 1).count() <= LOOKUP_ENTRIES:
+        return df.withColumn("__lex", lexicon_lookup(lexicon)).withColumn(
+            entries, F.transform(tokens, lambda t: lexicon_entry("__lex", F.lower(t)))).drop("__lex")
+    # Two hashes stand for a text, so its words cross the network once.
+    keys = {"__k1": F.xxhash64(tokens), "__k2": F.xxhash64(F.lit(1), tokens)}
+    texts = df.withColumns(keys).select(*keys, tokens).dropDuplicates([*keys])
+    words = texts.select(*keys, F.explode(F.array_distinct(F.transform(tokens, F.lower))).alias("token"))
+    found = words.join(_entries(lexicon), "token").groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("token", "entry"))).alias("__map"))
+    return df.withColumns(keys).join(found, [*keys], "left").withColumn(
+        entries, F.transform(tokens, lambda t: F.try_element_at("__map", F.lower(t)))).drop("__map", *keys)
+
+
 def score_texts(df: DataFrame, text_col: str, lexicon: DataFrame,
                 compound_col: str = "compound", label_col: str = "sentiment") -> DataFrame:
     """Add ``compound`` and a three-way label for ``text_col`` (null text is '')."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     toks = F.col("__tok")
-    with_tokens = df.withColumn("__lex", lexicon_lookup(lexicon)).withColumn("__tok", tokenize(text)).withColumn(
-        "__ent", F.transform(toks, lambda t: lexicon_entry("__lex", F.lower(t)))).drop("__lex")
+    with_tokens = with_lexicon_entries(df.withColumn("__tok", tokenize(text)), "__tok", lexicon)
     ent = F.col("__ent")
     has_lower = text.rlike(r"\p{Ll}")
     # Position (1-based) of the first "but", 0 when there is none; most texts

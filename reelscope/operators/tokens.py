@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscope.operators.sentiment import lexicon_entry, lexicon_lookup
+from reelscope.operators.sentiment import with_lexicon_entries
 
 
 def occurrences(texts: DataFrame, tokens: Column) -> DataFrame:
@@ -76,9 +76,8 @@ def heavy_hitters(texts: DataFrame, tokens: Column, share: float = 0.001) -> Dat
 
 
 def lexicon_coverage(texts: DataFrame, tokens: Column, lexicon: DataFrame) -> DataFrame:
-    words = texts.withColumn("__words", lexicon_lookup(lexicon.where(F.col("role") == "word")))
-    hits = F.size(F.filter(tokens, lambda t: lexicon_entry("__words", t).isNotNull()))
-    per = words.select("movie_title", hits.alias("hits"))
+    matched = with_lexicon_entries(texts.select("movie_title", tokens.alias("words")), "words", lexicon.where(F.col("role") == "word"))
+    per = matched.select("movie_title", F.size(F.array_compact("__ent")).alias("hits"))
     return per.groupBy("movie_title").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_reviews"),
         F.avg(F.when(F.col("hits") > 0, 1.0).otherwise(0.0)).alias("covered_share"),

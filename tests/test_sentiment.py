@@ -107,3 +107,11 @@ def test_large_lexicon_scores_alike(spark, lexicon):
     texts = ["so good !", "not bad", "filler77777 good"]
     many = spark.range(100_000).selectExpr("concat('filler', id) token", "0.0D valence", "'other' role")
     assert _score(spark, lexicon.union(many.select(lexicon.columns)), texts) == _score(spark, lexicon, texts)
+
+
+def test_joined_lexicon_scores_alike(spark, lexicon, monkeypatch):
+    # Repeated, empty and missing texts included.
+    texts = [t for t, _, _ in GOLDEN] * 2 + [None, "", " ", "리뷰 내용 없음", None]
+    looked_up = _score(spark, lexicon, texts)
+    monkeypatch.setattr(sentiment, "LOOKUP_ENTRIES", 3)
+    assert _score(spark, lexicon, texts) == looked_up
