@@ -41,3 +41,9 @@ def stored(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder and read it back, so that later steps start from the files."""
     df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a table that the running job stored itself and has no more use for."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

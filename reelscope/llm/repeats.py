@@ -37,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm.columns import stored
+from reelscope.llm.columns import discard, stored
 from reelscope.llm.hashing import PrefixHash, mix, to_bytes
 from reelscope.session import fresh_dir
 
@@ -181,6 +181,9 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = REPEAT_BY
     matches = [family.add(runs.where(F.col("batch") == b)) for b in range(batches)]
     repeated = reduce(DataFrame.union, matches).distinct()
     pieces = stored(runs.drop("batch").join(repeated, "core", "left_semi").withColumn("lone", F.lit(True)), f"{folder}/pieces")
+    # All that follows starts from the pieces.
+    discard(spark, f"{folder}/runs")
+    discard(spark, family.folder)
     spans = []
     for windows in (*PIECE_WINDOWS, None):
         place = F.struct("doc_id", "text_key", "start", "width", "lead", "lone")
