@@ -174,6 +174,27 @@ def features_from_metrics(metrics: DataFrame, catalog: DataFrame) -> DataFrame:
     return out.select(*cols, *[F.col(f"m.{name}") for name in metric_cols])
 
 
+def features_by_date(reviews: DataFrame, catalog: DataFrame, horizons: Sequence[int] = DEFAULT_HORIZONS) -> DataFrame:
+    """Release metrics per title and release date, each date with its own windows.
+
+    Listings without a parsed date, and reviewed titles that are not listed, have a
+    null date and only totals.  Repeated listings count once.
+    """
+    dates = catalog.where(F.col("title").isNotNull()).select("title", F.col("release_date").alias("release_day")).distinct()
+    daily = dates.join(daily_review_sums(reviews), "title", "full")
+    day, mid, rel = F.col("day"), F.col("at_midnight"), F.col("release_day")
+    windows = {"total": F.lit(True), "before": before_release(day, rel)}
+    windows |= {horizon_name(h): within_horizon(day, mid, rel, h) for h in horizons}
+
+    def mean(total: str, count: str, inside: Column) -> Column:
+        return _mean(F.sum(F.when(inside, F.col(total))), F.sum(F.when(inside, F.col(count))))
+
+    measures = (("positive_ratio", "score_sum", "n"), ("rating", "rating_sum", "n_rated"))
+    return daily.groupBy("title", "release_day").agg(*[
+        mean(total, count, inside).alias(metric_name(measure, name)) for measure, total, count in measures for name, inside in windows.items()
+    ]).withColumnRenamed("release_day", "release_date")
+
+
 def horizon_means(reviews: DataFrame, catalog: DataFrame, horizons: Sequence[int]) -> DataFrame:
     """Per dated catalog title and horizon: means and average qualifying count.
 

@@ -267,7 +267,10 @@ p AS (SELECT movie_title,
         avg(rating) FILTER (t <= rd + INTERVAL 7 DAY AND NOT gone) AS y7,
         avg(rating) FILTER (t <= rd + INTERVAL 14 DAY AND NOT gone) AS y14
       FROM r JOIN ({_DATES}) ON title = movie_title GROUP BY 1)
-SELECT movie_title, n_removed, total, x0, x7, x14, total_w, y0, y7, y14 FROM a LEFT JOIN p USING (movie_title)
+SELECT movie_title, n_removed, total AS rating_total, x0 AS rating_before_release, x7 AS rating_one_week_after_release,
+       x14 AS rating_two_week_after_release, total_w AS rating_total_without, y0 AS rating_before_release_without,
+       y7 AS rating_one_week_after_release_without, y14 AS rating_two_week_after_release_without
+FROM a LEFT JOIN p USING (movie_title)
 """
 
 RATING_DISTRIBUTION_SQL = f"SELECT movie_title, {_BUCKET} AS bucket, count(*) AS n FROM ({_CUR}) GROUP BY 1, 2"

@@ -28,6 +28,11 @@ def write_release_features(spark: SparkSession, tables_dir: str, out_dir: str, m
     return write_csv(release_features(spark, tables_dir), out_dir, mode=mode)
 
 
+def release_features_by_listing_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release metrics per title and release date, so that revised dates and namesakes are not pooled."""
+    return rel.features_by_date(labelled_review_facts(spark, tables_dir), catalog_listings(spark, tables_dir))
+
+
 def release_horizon_means(spark: SparkSession, tables_dir: str, horizons=(3, 7, 14, 21)) -> DataFrame:
     """Mean rating, mean score and qualifying reviews per dated film and horizon."""
     reviews = labelled_review_facts(spark, tables_dir)
@@ -80,3 +85,19 @@ RELEASE_FEATURES_SQL = _RELEASE_FEATURES_TEMPLATE.format(
     rating=rating_sql("review_rating"),
     release_date=release_date_sql("release_date"),
 )
+
+RELEASE_FEATURES_BY_LISTING_DATE_SQL = f"""
+WITH r AS (SELECT movie_title AS title, {review_time_sql("review_timestamp", LABELLED_CRAWL_TIME_SQL)} AS t,
+                  {rating_sql("review_rating")} AS rating,
+                  CASE WHEN sentiment = '긍정적' THEN 1 WHEN sentiment = '부정적' THEN -1 ELSE 0 END AS score
+           FROM labelled_reviews WHERE movie_title IS NOT NULL),
+d AS (SELECT DISTINCT title, {release_date_sql("release_date")} AS rd FROM film_catalog WHERE title IS NOT NULL)
+SELECT coalesce(d.title, r.title) AS title, rd AS release_date, avg(score) AS positive_ratio_total,
+       avg(score) FILTER (t < rd) AS positive_ratio_before_release,
+       avg(score) FILTER (t <= rd + INTERVAL 7 DAY) AS positive_ratio_one_week_after_release,
+       avg(score) FILTER (t <= rd + INTERVAL 14 DAY) AS positive_ratio_two_week_after_release,
+       avg(rating) AS rating_total, avg(rating) FILTER (t < rd) AS rating_before_release,
+       avg(rating) FILTER (t <= rd + INTERVAL 7 DAY) AS rating_one_week_after_release,
+       avg(rating) FILTER (t <= rd + INTERVAL 14 DAY) AS rating_two_week_after_release
+FROM d FULL JOIN r ON d.title = r.title GROUP BY 1, 2
+"""
