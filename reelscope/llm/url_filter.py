@@ -8,12 +8,15 @@ Edges are the links between hosts found in the pages, plus an edge each way
 between a host and its parent domain.  Trust starts at hosts whose pages rules
 allow and follows links forward; distrust starts at hosts whose pages rules
 block and follows links backward, since linking to bad hosts is what marks a
-bad host.  Both are personalised PageRank, read from the receiving host: a
-random surfer starts there, goes on with probability ``damping`` along its
-links (for trust, along the links that lead to it), and the score adds up the
-seeds met on the way.  Scores therefore compare across hosts of any
-popularity.  A host is blocked when distrust exceeds both its trust and a
-threshold.
+bad host.  Both are personalised PageRank: each step, a host passes on
+``damping`` of what has just reached it, in equal parts over its links (for
+distrust, over the links that lead to it).
+
+Such sums grow with a host's popularity.  So the same walk also starts at every
+host alike, and a host's trust is the part of all that reached it that came
+from allowed pages; its distrust is the part from blocked ones.  Its own start
+counts only if rules judge some of its pages.  A host is blocked when distrust
+exceeds both its trust and a threshold.
 
 Defined results for odd input: a null url, or one without ``://``, has an
 empty host and path, fits no rule and is allowed; null html has no links;
@@ -34,6 +37,8 @@ from reelscope.session import fresh_dir
 
 ALLOW, BLOCK = "allow", "block"
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+# Score columns with the way each follows links.
+WALKS = {"trust": "forward", "distrust": "backward", "visits": "forward", "back_visits": "backward"}
 LINKS = r"""(?i)href\s*=\s*["']?https?://([^/?#"'\s>]+)"""
 
 
@@ -86,36 +91,35 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
 
 def host_moves(hosts: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """Where scores go in a step: ``(at, to, stays, trust_share, distrust_share)``.
+    """Where scores go in a step: ``(at, to, stays, forward_share, backward_share)``.
 
-    Trust takes edges forward and distrust takes them backward.  A row that
-    ``stays`` carries what a host has gathered so far into the next step.
+    A host's score is divided among its links, or, going backward, among the
+    links that lead to it.  A row that ``stays`` carries what a host has
+    gathered so far into the next step.
     """
-    into = edges.groupBy("dst").agg((damping / F.count(F.lit(1))).alias("share"))
-    out = edges.groupBy("src").agg((damping / F.count(F.lit(1))).alias("share"))
+    share = (damping / F.count(F.lit(1))).alias("share")
     no, nothing = F.lit(False).alias("stays"), F.lit(0.0)
-    forward = edges.join(into, "dst").select(F.col("src").alias("at"), F.col("dst").alias("to"), no, "share", nothing)
-    backward = edges.join(out, "src").select(F.col("dst").alias("at"), F.col("src").alias("to"), no, nothing, "share")
-    every = hosts.select("host").union(edges.select("src")).union(edges.select("dst")).distinct()
-    stay = every.select("host", "host", F.lit(True), nothing, nothing)
-    return forward.union(backward).union(stay).toDF("at", "to", "stays", "trust_share", "distrust_share")
+    forward = edges.join(edges.groupBy("src").agg(share), "src").select(
+        F.col("src").alias("at"), F.col("dst").alias("to"), no, "share", nothing)
+    backward = edges.join(edges.groupBy("dst").agg(share), "dst").select(
+        F.col("dst").alias("at"), F.col("src").alias("to"), no, nothing, "share")
+    stay = hosts.select("host", "host", F.lit(True), nothing, nothing)
+    return forward.union(backward).union(stay).toDF("at", "to", "stays", "forward_share", "backward_share")
 
 
 def propagate(moves: DataFrame, seeds: DataFrame, damping: float, tolerance: float = 1e-3) -> DataFrame:
-    """Personalised PageRank ``(host, trust, distrust)`` from ``seeds`` of the same columns.
+    """Personalised PageRank of every score column of ``WALKS`` in ``seeds``, which has one row per host.
 
     What is still on its way shrinks by ``damping`` each step, so the number of
     steps that leaves less than ``tolerance`` of it is known beforehand.
     """
-    kinds = ("trust", "distrust")
-    now = seeds.select("host", *kinds, *[F.col(k).alias(f"{k}_moving") for k in kinds])
+    now = seeds.select("host", *WALKS, *[F.col(k).alias(f"{k}_moving") for k in WALKS])
     for _ in range(math.ceil(math.log(tolerance) / math.log(damping))):
-        arriving = {k: F.col(f"{k}_moving") * F.col(f"{k}_share") for k in kinds}
+        arriving = {k: F.col(f"{k}_moving") * F.col(f"{way}_share") for k, way in WALKS.items()}
         now = now.join(moves, F.col("host") == F.col("at")).groupBy(F.col("to").alias("host")).agg(
-            *[F.sum(F.when(F.col("stays"), F.col(k)).otherwise(arriving[k])).alias(k) for k in kinds],
-            *[F.sum(F.when(F.col("stays"), 0.0).otherwise(arriving[k])).alias(f"{k}_moving") for k in kinds])
-    # Sums differ in their last digits with the order of rows; rounding keeps verdicts alike in every run.
-    return now.select("host", *[F.round(k, 9).alias(k) for k in kinds])
+            *[F.sum(F.when(F.col("stays"), F.col(k)).otherwise(arriving[k])).alias(k) for k in WALKS],
+            *[F.sum(F.when(F.col("stays"), 0.0).otherwise(arriving[k])).alias(f"{k}_moving") for k in WALKS])
+    return now.select("host", *WALKS)
 
 
 def judge_hosts(pages: DataFrame, damping: float = 0.5, threshold: float = 0.4) -> DataFrame:
@@ -126,12 +130,20 @@ def judge_hosts(pages: DataFrame, damping: float = 0.5, threshold: float = 0.4)
     broadcasts it only while it is small.
     """
     folder = fresh_dir(pages.sparkSession, "host-trust")
-    share = lambda verdict: F.avg(F.coalesce(F.col("rule_verdict") == verdict, F.lit(False)).cast("double"))
-    seeds = stored(pages.groupBy("host").agg(share(ALLOW).alias("trust"), share(BLOCK).alias("distrust")), f"{folder}/seeds")
     edges = stored(host_edges(pages), f"{folder}/edges")
-    scores = propagate(stored(host_moves(seeds, edges, damping), f"{folder}/moves"), seeds, damping)
+    share = lambda verdict: F.coalesce(F.avg((F.coalesce("rule_verdict", F.lit("")) == verdict).cast("double")), F.lit(0.0))
+    linked = edges.select("src").union(edges.select("dst")).distinct().toDF("host")
+    own = pages.groupBy("host").agg(share(ALLOW).alias("trust"), share(BLOCK).alias("distrust"))
+    seeds = stored(linked.join(own, "host", "full").na.fill(0.0).withColumns(
+        {"visits": F.lit(1.0), "back_visits": F.lit(1.0)}), f"{folder}/seeds")
+    scores = stored(propagate(stored(host_moves(seeds, edges, damping), f"{folder}/moves"), seeds, damping), f"{folder}/scores")
+    unjudged = seeds.select("host", F.when(F.col("trust") + F.col("distrust") == 0, 1.0).otherwise(0.0).alias("unjudged"))
+    # Sums differ in their last digits with the order of rows; rounding keeps verdicts alike in every run.
+    part = lambda kind, visits: F.coalesce(F.round(F.try_divide(
+        F.col(kind), F.round(F.col(visits) - F.col("unjudged"), 12)), 9), F.lit(0.0)).alias(kind)
+    judged = scores.join(unjudged, "host").select("host", part("trust", "visits"), part("distrust", "back_visits"))
     bad = (F.col("distrust") > F.col("trust")) & (F.col("distrust") > threshold) & (F.col("host") != "")
-    return stored(scores, f"{folder}/scores").withColumn("host_verdict", F.when(bad, BLOCK).otherwise(ALLOW))
+    return judged.withColumn("host_verdict", F.when(bad, BLOCK).otherwise(ALLOW))
 
 
 def filter_urls(pages: DataFrame, rules: list[UrlRule], damping: float = 0.5, threshold: float = 0.4) -> DataFrame:
