@@ -6,20 +6,21 @@ somewhere else, in another document or the same one.
 Not every suffix is indexed.  Each window of ``length`` bytes has an anchor, the
 place in it whose next ``ANCHOR_BYTES`` bytes hash lowest; equal windows have
 equal anchors, and neighbouring windows mostly share one.  The suffixes that
-start at anchors, about one in eighty, are what the arrays hold, ordered by the
-hash of their leading bytes, which puts equal beginnings side by side.
-
-A new batch of documents gets an array of its own.  It is scanned against the
-arrays of earlier batches for suffixes that begin alike, and arrays of the same
-number of batches merge into one, as carrying does in binary counting.  So an
-entry is rewritten only logarithmically often.
-
-Windows around repeated anchors are then decided exactly.  Neighbouring windows
-with one anchor form a piece.  Equal pieces repeat as a whole and are settled by
-one count.  Only where different pieces have the same core (the bytes that all
-their windows share) are they cut smaller, down to single windows.  Everything
-is counted by key with partial sums on the map side, so a passage in a third of
-all documents weighs no more than a rare one.
+start at anchors, about one in forty, are what the arrays hold.  An entry is the
+place of such a suffix with the stretch of windows around it.  Entries lie in
+the order of hashed bytes, first of the anchor, then of the whole stretch, which
+puts equal passages side by side.
+
+A new batch of documents is merged with the stored arrays of as many batches,
+as carrying does in binary counting, so an entry is rewritten only
+logarithmically often.  The pass that merges arrays also compares each entry
+with its neighbours: next to an equal stretch, it repeats; next to another
+stretch with the same anchor, parts of it may.  Arrays that stay apart are
+scanned together in the same way at the end.
+
+Those parts are then cut smaller and compared likewise, down to single windows.
+Order alone decides which task holds an entry, so a passage in a third of all
+documents spreads over as many tasks as its entries fill.
 
 Defined results for odd input: null text is empty; a text shorter than
 ``length`` keeps everything; rows repeated with the same id and text repeat
@@ -28,14 +29,15 @@ each other; texts are handled whole, as UTF-8 bytes.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from reelscope.llm.columns import discard, stored
 from reelscope.llm.hashing import PrefixHash, mix, to_bytes
@@ -106,48 +108,104 @@ def _piece_batch(own: pa.RecordBatch, columns: list[np.ndarray]) -> pa.RecordBat
     return pa.RecordBatch.from_arrays([*own.columns, *arrays], names=[*own.schema.names, "core", "whole", "start", "width", "lead"])
 
 
-def run_table(docs: DataFrame, length: int, batches: int) -> DataFrame:
-    """Anchored runs of all documents, each with the batch its text belongs to."""
+def run_table(docs: DataFrame, length: int) -> DataFrame:
+    """Anchored runs of all documents."""
     def work(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             texts = part.column("text").to_pylist()
             for first in range(0, len(texts), 500):
                 found = [anchored_runs(text, length) for text in texts[first : first + 500]]
                 rows = np.repeat(np.arange(first, first + len(found)), [len(f[0]) for f in found])
-                own = part.select(["doc_id", "text_key", "batch"]).take(pa.array(rows))
+                own = part.select(["doc_id", "text_key"]).take(pa.array(rows))
                 yield _piece_batch(own, [np.concatenate(c) for c in zip(*found)])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    key = F.xxhash64("text")
-    return docs.select("doc_id", key.alias("text_key"), F.pmod(key, F.lit(batches)).cast("int").alias("batch"), "text").mapInArrow(
-        work, f"doc_id {kind}, text_key bigint, batch int, {PIECE_COLUMNS}")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        work, f"doc_id {kind}, text_key bigint, {PIECE_COLUMNS}")
+
+
+def mark_batch(entries: pa.RecordBatch, before: tuple | None, after: tuple | None) -> pa.RecordBatch:
+    """Add ``repeated``, ``border`` and ``edge``; ``before`` and ``after`` are the neighbours' ``(core, whole)``."""
+    near = [np.concatenate([[before[i] if before else 0], entries.column(name).to_numpy(), [after[i] if after else 0]])
+            for i, name in enumerate(("core", "whole"))]
+    same_core, same_whole = (column[1:] == column[:-1] for column in near)
+    same_core[0] &= before is not None
+    same_core[-1] &= after is not None
+    equal, differs = same_core & same_whole, same_core & ~same_whole
+    edge = np.zeros(entries.num_rows, dtype=bool)
+    edge[0], edge[-1] = before is None, after is None or (len(edge) == 1 and before is None)
+    marks = (equal[1:] | equal[:-1], differs[1:] | differs[:-1], edge)
+    return pa.RecordBatch.from_arrays([*entries.columns, *map(pa.array, marks)],
+                                      names=[*entries.schema.names, "repeated", "border", "edge"])
+
+
+def compare_neighbours(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mark ordered entries; each batch waits for the first entry of the next one."""
+    before = waiting = None
+    for part in chain((p for p in parts if p.num_rows), [None]):
+        if waiting is not None:
+            kind = lambda batch, row: tuple(batch.column(name)[row].as_py() for name in ("core", "whole"))
+            yield mark_batch(waiting, before, kind(part, 0) if part else None)
+            before = kind(waiting, waiting.num_rows - 1)
+        waiting = part
+
+
+def merge_scan(arrays: list[DataFrame]) -> DataFrame:
+    """All entries in order, with marks from comparing neighbours.
+
+    ``repeated``: another entry has the same stretch of bytes.  ``border``: the
+    entry lies next to a different stretch with the same core; every stretch
+    that shares its core has such an entry.  ``edge``: first or last of its
+    task, so that one neighbour is still to be compared (``matches``).
+    """
+    entries = reduce(DataFrame.union, arrays)
+    order = ["core", "whole", "text_key", "start", "doc_id"]
+    types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in entries.schema)
+    return entries.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        compare_neighbours, f"{types}, repeated boolean, border boolean, edge boolean")
+
+
+def matches(scanned: DataFrame) -> DataFrame:
+    """The repeated and border entries of a stored scan, those between two tasks included."""
+    core, kind = Window.partitionBy("core"), Window.partitionBy("core", "whole")
+    # At most two entries a task.
+    edges = scanned.where("edge").withColumns({
+        "repeated": F.col("repeated") | (F.count(F.lit(1)).over(kind) > 1),
+        "border": F.col("border") | (F.min("whole").over(core) < F.max("whole").over(core))})
+    return scanned.where("not edge").union(edges).where("repeated or border").drop("edge")
 
 
 class SuffixArrayFamily:
-    """Sorted arrays of anchored suffixes in the shared folder, merged geometrically."""
+    """Ordered arrays of anchored suffixes in the shared folder, merged geometrically."""
 
     def __init__(self, spark: SparkSession):
+        self.spark = spark
         self.folder = fresh_dir(spark, "suffix-arrays")
-        self.levels: list[tuple[int, DataFrame]] = []
+        self.levels: list[tuple[int, str, DataFrame]] = []
         self.written = 0
 
-    def add(self, batch: DataFrame) -> DataFrame:
-        """Index a batch of runs; returns cores that occur more than once by now, this batch's among them.
+    def _store(self, arrays: list[DataFrame]) -> tuple[str, DataFrame]:
+        self.written += 1
+        path = f"{self.folder}/array-{self.written}"
+        return path, stored(merge_scan(arrays), path)
 
-        Merging an equal-sized level and scanning it for matches is one pass.
-        """
-        size, parts = 1, [batch.select("core", F.lit(1).cast("bigint").alias("n"))]
+    def add(self, batch: DataFrame) -> None:
+        """Index a batch of runs together with the levels of its size."""
+        size, merged = 1, []
         while self.levels and self.levels[-1][0] == size:
-            parts.append(self.levels.pop()[1])
+            merged.append(self.levels.pop())
             size *= 2
-        self.written += 1
-        merged = reduce(DataFrame.union, parts).groupBy("core").agg(F.sum("n").alias("n"))
-        array = stored(merged.sortWithinPartitions("core"), f"{self.folder}/array-{self.written}")
-        matches = array.where("n > 1").select("core")
-        for _, level in self.levels:
-            matches = matches.union(array.join(level, "core", "left_semi").select("core"))
-        self.levels.append((size, array))
-        return matches
+        path, array = self._store([batch, *[level.select(batch.columns) for *_, level in merged]])
+        for _, old, _ in merged:
+            discard(self.spark, old)
+        self.levels.append((size, path, array))
+
+    def matches(self) -> DataFrame:
+        """Entries that repeat, or may in part, over all levels."""
+        arrays = [level for *_, level in self.levels]
+        if len(arrays) > 1:
+            arrays = [self._store([a.drop("repeated", "border", "edge") for a in arrays])[1]]
+        return matches(arrays[0])
 
 
 def same_text() -> Column:
@@ -176,29 +234,24 @@ def smaller_pieces(docs: DataFrame, pieces: DataFrame, windows: int, length: int
 def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = REPEAT_BYTES, batches: int = BATCHES) -> DataFrame:
     """``(doc_id, text_key, spans)``: ranges ``(start, end)`` of bytes, possibly overlapping, that repeat elsewhere."""
     folder = fresh_dir(spark, "repeats")
-    runs = stored(run_table(docs, length, batches), f"{folder}/runs", "batch")
     family = SuffixArrayFamily(spark)
-    matches = [family.add(runs.where(F.col("batch") == b)) for b in range(batches)]
-    repeated = reduce(DataFrame.union, matches).distinct()
-    pieces = stored(runs.drop("batch").join(repeated, "core", "left_semi").withColumn("lone", F.lit(True)), f"{folder}/pieces")
-    # All that follows starts from the pieces.
-    discard(spark, f"{folder}/runs")
+    for batch in range(batches):
+        own = docs.where(F.pmod(F.xxhash64("text"), F.lit(batches)) == batch)
+        family.add(stored(run_table(own, length), f"{folder}/runs-{batch}"))
+        discard(spark, f"{folder}/runs-{batch}")
+    found = stored(family.matches().withColumn("lone", F.lit(True)), f"{folder}/found")
     discard(spark, family.folder)
     spans = []
     for windows in (*PIECE_WINDOWS, None):
-        place = F.struct("doc_id", "text_key", "start", "width", "lead", "lone")
-        kinds = stored(pieces.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("at")),
-                       f"{folder}/kinds-{windows}")
-        spans.append(pieces.where("lone").join(kinds.where("n > 1"), ["core", "whole"], "left_semi").select(
+        spans.append(found.where("lone and repeated").select(
             "doc_id", "text_key", "start", (F.col("start") + F.col("width") - 1 + length).alias("end")))
         if windows is None:
             break
-        # One piece of each kind goes on; those of a settled kind only serve to find their like.
-        several = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-        unsettled = stored(kinds.join(several, "core", "left_semi").select(
-            "at.doc_id", "at.text_key", "at.start", "at.width", "at.lead", (F.col("at.lone") & (F.col("n") == 1)).alias("lone")),
-            f"{folder}/unsettled-{windows}")
+        # Stretches that repeat as a whole are settled; from here on they only serve to find their like.
+        unsettled = found.where("border").withColumn("lone", F.expr("lone and not repeated"))
         pieces = stored(smaller_pieces(docs, unsettled, windows, length), f"{folder}/pieces-{windows}")
+        found = matches(stored(merge_scan([pieces]), f"{folder}/ordered-{windows}"))
+        discard(spark, f"{folder}/pieces-{windows}")
     return reduce(DataFrame.union, spans).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 

@@ -24,7 +24,7 @@ def expected(texts, length):
     return out
 
 
-@pytest.mark.parametrize("batches", [1, 4])
+@pytest.mark.parametrize("batches", [1, 2, 3])
 def test_equals_brute_force(spark, batches):
     rng = random.Random(8)
     noise = lambda n: "".join(rng.choice("abcdefghijklmnop é") for _ in range(n))
@@ -43,3 +43,25 @@ def test_equals_brute_force(spark, batches):
 
 def test_nothing(spark):
     assert repeats.remove_repeats(spark, spark.createDataFrame([], "doc_id int, text string")).count() == 0
+
+
+def test_neighbours_in_different_tasks(spark):
+    """Common entries fill several tasks; their neighbours across tasks count too."""
+    rng = random.Random(5)
+    kinds = [(1, 7)] * 400 + [(2, w) for w in range(150)] + [(3, w % 3) for w in range(300)] + [(c, 0) for c in range(4, 90)]
+    rng.shuffle(kinds)
+    rows = [(i, i, core, whole, 0, 1, 0) for i, (core, whole) in enumerate(kinds)]
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        entries = spark.createDataFrame(rows, f"doc_id int, text_key bigint, {repeats.PIECE_COLUMNS}")
+        scanned = repeats.merge_scan([entries]).cache()
+        assert scanned.where("edge").count() > 4
+        got = repeats.matches(scanned).collect()
+        scanned.unpersist()
+    finally:
+        spark.conf.set(name, before)
+    times = Counter(kinds)
+    assert {r["doc_id"] for r in got if r["repeated"]} == {i for i, kind in enumerate(kinds) if times[kind] > 1}
+    assert {(r["core"], r["whole"]) for r in got if r["border"]} == {kind for kind in times if kind[0] in (2, 3)}
