@@ -21,18 +21,18 @@ def latest_per_comment(reviews: DataFrame) -> DataFrame:
     code-point order (null lowest); the remaining columns only break ties
     between otherwise equal rows, so the result never depends on input
     order, batch split or repeated batches.  Partial aggregation collapses
-    repeats on the map side before the shuffle.
+    repeats on the map side before the shuffle.  The compared struct holds
+    every column once, so each text is shuffled once.
     """
     order = F.struct(
         F.col("crawled_at"),
-        F.col("review_contents").isNotNull(),
-        F.col("review_contents"),
-        F.col("review_rating").isNotNull(), F.col("review_rating"),
-        F.col("review_timestamp").isNotNull(), F.col("review_timestamp"),
+        F.col("review_contents").isNotNull().alias("has_contents"), F.col("review_contents"),
+        F.col("review_rating").isNotNull().alias("has_rating"), F.col("review_rating"),
+        F.col("review_timestamp").isNotNull().alias("has_timestamp"), F.col("review_timestamp"),
         F.col("link"), F.col("movie_title"),
     )
-    best = reviews.groupBy("comment_id").agg(F.max(F.struct(order.alias("o"), F.struct(*REVIEW_COLUMNS).alias("r"))).alias("w"))
-    return best.select("w.r.*")
+    best = reviews.groupBy("comment_id").agg(F.max(order).alias("latest"))
+    return best.select("comment_id", "latest.*").select(*REVIEW_COLUMNS)
 
 
 def page_comments(snapshots: DataFrame) -> DataFrame:

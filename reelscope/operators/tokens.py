@@ -19,14 +19,17 @@ def occurrences(texts: DataFrame, tokens: Column) -> DataFrame:
     return texts.select("comment_id", "movie_title", F.explode(tokens).alias("token"))
 
 
-def per_comment_counts(occ: DataFrame) -> DataFrame:
-    """``comment_id, movie_title, token, c``: occurrences of a token in one comment."""
-    return occ.groupBy("comment_id", "movie_title", "token").agg(F.count(F.lit(1)).alias("c"))
-
-
 def token_frequencies(texts: DataFrame, tokens: Column) -> DataFrame:
-    pc = per_comment_counts(occurrences(texts, tokens))
-    return pc.groupBy("token").agg(F.sum("c").cast("bigint").alias("n"), F.count(F.lit(1)).cast("bigint").alias("n_reviews"))
+    """``token, n, n_reviews``: occurrences, and comments that hold the token; ``texts`` has one row per comment.
+
+    In a comment's sorted tokens the first of equal ones stands for the
+    comment, so one shuffle by token gives both counts.
+    """
+    in_order = texts.select(F.sort_array(tokens).alias("t"))
+    marked = F.transform("t", lambda token, i: F.struct(
+        token.alias("token"), ((i == 0) | (token != F.get("t", i - 1))).alias("first")))
+    return in_order.select(F.explode(marked).alias("o")).groupBy("o.token").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("o.first").alias("n_reviews"))
 
 
 def top_per_title(scored: DataFrame, k: int, value: str, out_col: str) -> DataFrame:
