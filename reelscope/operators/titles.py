@@ -84,12 +84,15 @@ def fuzzy_candidates(unmatched: DataFrame, catalog_titles: DataFrame, max_distan
     strings within k edits always share a string reachable from each by at
     most k deletions, so the join finds every such pair without comparing
     all pairs.  Each candidate is then verified with the exact distance.
+
+    A title has dozens of variants, which Spark's size estimate leaves out of
+    account, so the join is asked to shuffle them instead of gathering one
+    side on the driver for a broadcast.
     """
     u = unmatched.select("movie_title", normalize_title(F.col("movie_title")).alias("u_norm"))
     c = catalog_titles.select(F.col("title").alias("catalog_title"), normalize_title(F.col("title")).alias("c_norm"))
     uv = u.select("*", F.explode(deletion_variants(F.col("u_norm"), max_distance)).alias("variant"))
     cv = c.select("*", F.explode(deletion_variants(F.col("c_norm"), max_distance)).alias("variant"))
-    pairs = uv.join(cv, "variant").select("movie_title", "u_norm", "catalog_title", "c_norm").distinct()
     d = F.levenshtein(F.col("u_norm"), F.col("c_norm"))
-    return pairs.select("movie_title", "catalog_title", d.cast("int").alias("distance")).where(
-        F.col("distance") <= max_distance)
+    pairs = uv.hint("merge").join(cv, "variant").select("movie_title", "catalog_title", d.cast("int").alias("distance"))
+    return pairs.where(F.col("distance") <= max_distance).distinct()

@@ -102,6 +102,16 @@ def test_fuzzy_candidates_match_brute_force(spark):
     assert got == expected
 
 
+def test_title_variants_are_not_broadcast(spark, tmp_path):
+    # Stored titles look small enough for a broadcast, but each has dozens of variants.
+    spark.createDataFrame([("Summer Stone", "Summer Stones")], "movie_title string, title string").write.parquet(f"{tmp_path}/titles")
+    stored = spark.read.parquet(f"{tmp_path}/titles")
+    u, c = stored.select("movie_title"), stored.select("title")
+    found = titles.fuzzy_candidates(u, c, 2)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [("Summer Stone", "Summer Stones", 1)]
+
+
 def test_components_match_union_find(spark):
     edges = [("a", "L1"), ("b", "L1"), ("b", "L2"), ("c", "L2"), ("d", "L3"), ("e", None), ("f", "L4"), ("g", "L4")]
     df = spark.createDataFrame(edges, "search_term string, link string")
