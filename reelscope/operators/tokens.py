@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.operators.sentiment import with_lexicon_entries
+from reelscope.session import fresh_dir
 
 
 def occurrences(texts: DataFrame, tokens: Column) -> DataFrame:
@@ -102,23 +103,29 @@ def pair_pmi(texts: DataFrame, tokens: Column, min_reviews: int = 20) -> DataFra
     A pair can only reach the threshold when both tokens do, so review token
     sets are first cut to tokens present in at least ``min_reviews`` reviews;
     pairs are then generated per review from that cut set.
+
+    The token sets are stored once, since they are read three times.  Pairs
+    are counted as pairs of token numbers, which group faster than texts.
     """
-    sets = texts.select("comment_id", F.array_distinct(tokens).alias("s")).where(F.size("s") > 0)
-    r_total = sets.count()
+    spark = texts.sparkSession
+    folder = fresh_dir(spark, "token-pairs")
+    texts.select("comment_id", F.array_distinct(tokens).alias("s")).write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets").where(F.size("s") > 0)
     occ = sets.select("comment_id", F.explode("s").alias("token"))
-    df = occ.groupBy("token").agg(F.count(F.lit(1)).alias("n_t"))
-    frequent = df.where(F.col("n_t") >= min_reviews)
-    kept = occ.join(frequent.select("token"), "token", "left_semi").groupBy("comment_id").agg(
-        F.array_sort(F.collect_list("token")).alias("s")).where(F.size("s") >= 2)
-    pairs = kept.select(F.explode(F.flatten(F.transform(
-        F.col("s"), lambda a, i: F.transform(F.slice(F.col("s"), i + 2, F.size("s")),
-                                             lambda b: F.struct(a.alias("a"), b.alias("b")))))).alias("p"))
-    counts = pairs.groupBy("p.a", "p.b").agg(F.count(F.lit(1)).alias("n_ab")).where(F.col("n_ab") >= min_reviews)
-    na = frequent.select(F.col("token").alias("a"), F.col("n_t").alias("n_a"))
-    nb = frequent.select(F.col("token").alias("b"), F.col("n_t").alias("n_b"))
-    j = counts.join(na, "a").join(nb, "b")
-    pmi = F.log(F.col("n_ab") * F.lit(float(r_total)) / (F.col("n_a") * F.col("n_b")))
-    return j.select("a", "b", F.col("n_ab").cast("bigint"), pmi.cast("double").alias("pmi"))
+    df = occ.groupBy("token").agg(F.count(F.lit(1)).alias("n_t")).where(F.col("n_t") >= min_reviews)
+    df.withColumn("id", F.monotonically_increasing_id()).write.parquet(f"{folder}/frequent")
+    frequent = spark.read.parquet(f"{folder}/frequent")
+    kept = occ.join(frequent.select("token", "id"), "token").groupBy("comment_id").agg(
+        F.array_sort(F.collect_list("id")).alias("s")).where(F.size("s") >= 2)
+    pairs = kept.select("s", F.posexplode("s").alias("i", "x")).select(
+        "x", F.explode(F.slice("s", F.col("i") + 2, F.size("s"))).alias("y"))
+    counts = pairs.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n_ab")).where(F.col("n_ab") >= min_reviews)
+    nx = frequent.select(F.col("id").alias("x"), F.col("token").alias("token_x"), F.col("n_t").alias("n_x"))
+    ny = frequent.select(F.col("id").alias("y"), F.col("token").alias("token_y"), F.col("n_t").alias("n_y"))
+    pmi = F.log(F.col("n_ab") * F.lit(float(sets.count())) / (F.col("n_x") * F.col("n_y")))
+    return counts.join(nx, "x").join(ny, "y").select(
+        F.least("token_x", "token_y").alias("a"), F.greatest("token_x", "token_y").alias("b"),
+        F.col("n_ab").cast("bigint"), pmi.cast("double").alias("pmi"))
 
 
 def release_shift(texts: DataFrame, tokens: Column, release_days: DataFrame) -> DataFrame:

@@ -36,6 +36,20 @@ def test_distinct_tokens_and_heavy_hitters(spark):
     assert all(counts[w] >= 0.0005 * n and abs(hh[w] - counts[w]) <= 0.0005 * n for w in hh)
 
 
+def test_token_pairs_split_each_text_once(spark):
+    splits = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def split(text):
+        splits.add(1)
+        return text.split()
+
+    texts = _texts(spark, [(i, "T", "b a" if i % 2 else "a c a") for i in range(60)] + [(99, "T", "")])
+    got = {(r.a, r.b): (r.n_ab, r.pmi) for r in tokens.pair_pmi(texts, split("review_contents")).collect()}
+    assert got == {("a", "b"): (30, 0.0), ("a", "c"): (30, 0.0)}
+    assert splits.value == 61
+
+
 def test_median_rating_rank(spark):
     rnd = random.Random(5)
     vals = [float(rnd.randint(0, 10)) for _ in range(5001)]
