@@ -29,9 +29,19 @@ def normalize_title(c: Column) -> Column:
     return collapse_ws(_nfkc(c))
 
 
+def normalized_distinct(review_titles: DataFrame) -> DataFrame:
+    """``movie_title, norm`` per distinct title.
+
+    The normal form is taken from an aggregate, so that no filter on it moves
+    before the grouping, where it would be worked out for every review.
+    """
+    each = review_titles.groupBy("movie_title").agg(F.min("movie_title").alias("title"))
+    return each.select("movie_title", normalize_title(F.col("title")).alias("norm"))
+
+
 def normalized_matches(review_titles: DataFrame, catalog: DataFrame) -> DataFrame:
     """``(movie_title, movie_code, exact)`` pairs whose normalised titles are equal."""
-    r = review_titles.select("movie_title").distinct().withColumn("norm", normalize_title(F.col("movie_title")))
+    r = normalized_distinct(review_titles)
     c = (catalog.where(F.col("title").isNotNull()).select("title", "movie_code").distinct()
          .withColumn("norm", normalize_title(F.col("title"))))
     j = r.join(c, "norm")
@@ -48,7 +58,7 @@ def film_of_title(review_titles: DataFrame, films: DataFrame) -> DataFrame:
         normalize_title(F.col("title")).alias("norm"), "movie_code", parse_release_date(F.col("release_date")).alias("release_day"))
     alone = F.col("n_films") == 1
     counted = norm.groupBy("norm").agg(F.count(F.lit(1)).alias("n_films"), F.min("movie_code").alias("code"), F.min("release_day").alias("day"))
-    return review_titles.where(F.col("movie_title").isNotNull()).distinct().withColumn("norm", normalize_title(F.col("movie_title"))).join(
+    return normalized_distinct(review_titles.where(F.col("movie_title").isNotNull())).join(
         counted, "norm").select("movie_title", "n_films", F.when(alone, F.col("code")).alias("movie_code"), F.when(alone, F.col("day")).alias("release_day"))
 
 

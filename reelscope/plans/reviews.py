@@ -102,19 +102,22 @@ def write_consolidate_reviews(spark: SparkSession, tables_dir: str, table_dir: s
 
 def review_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current comment with its parsed time and rating, sentiment, matched film and days from release."""
-    return _review_facts(spark, tables_dir, consolidate_reviews(spark, tables_dir))
+    return _review_facts(spark, tables_dir, fresh_dir(spark, "review-table"))
 
 
 def write_review_fact_table(spark: SparkSession, tables_dir: str, table_dir: str, out_dir: str, mode: str = "errorifexists") -> str:
     """Bring the consolidated review table up to date and write the fact table made from it."""
-    _review_facts(spark, tables_dir, write_consolidate_reviews(spark, tables_dir, table_dir)).write.mode(mode).parquet(out_dir)
+    _review_facts(spark, tables_dir, table_dir).write.mode(mode).parquet(out_dir)
     return out_dir
 
 
-def _review_facts(spark: SparkSession, tables_dir: str, current: DataFrame) -> DataFrame:
+def _review_facts(spark: SparkSession, tables_dir: str, table_dir: str) -> DataFrame:
+    current = write_consolidate_reviews(spark, tables_dir, table_dir)
     scored = sentiment.score_texts(current, "review_contents", read_table(spark, tables_dir, "sentiment_lexicon"))
     films = catalog.current_listings(read_table(spark, tables_dir, "film_catalog"))
-    matched = scored.join(titles.film_of_title(current.select("movie_title"), films), "movie_title", "left")
+    # Titles are looked up from the stored rows, which hold all current ones, so comments are merged only once.
+    known = review_table.stored_rows(spark, table_dir).select("movie_title")
+    matched = scored.join(titles.film_of_title(known, films), "movie_title", "left")
     time = parse_review_time(F.col("review_timestamp"), F.col("crawled_at"))
     return matched.withColumn("review_time", time).select(
         "comment_id", "movie_title", F.coalesce("n_films", F.lit(0)).cast("bigint").alias("n_films"), "movie_code", "release_day",

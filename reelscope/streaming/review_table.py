@@ -39,13 +39,18 @@ def _newest_merge(spark: SparkSession, table_dir: str) -> tuple[str | None, list
     return path, covers
 
 
-def read_review_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """One current row per comment."""
+def stored_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every row that the current one of its comment is chosen from."""
     path, covers = _newest_merge(spark, table_dir)
     rows = spark.read.schema(MOVIE_REVIEWS).parquet(path) if path else spark.createDataFrame([], MOVIE_REVIEWS)
     for source, last in zip(SOURCES, covers):
         rows = rows.unionByName(read_batches(spark, _log(table_dir, source), MOVIE_REVIEWS, after=last).drop("batch_id"))
-    return latest_per_comment(rows)
+    return rows
+
+
+def read_review_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One current row per comment."""
+    return latest_per_comment(stored_rows(spark, table_dir))
 
 
 def update_review_table(spark: SparkSession, tables_dir: str, table_dir: str, merge_after: int = MERGE_AFTER,

@@ -92,3 +92,8 @@ def test_fact_table_keeps_every_comment_and_guesses_no_film(spark, odd_tables):
         assert r.days_from_release == days
         assert r.release_day is None or r.movie_code is not None
     assert {0, 1, 2} <= {min(r.n_films, 2) for r in rows}
+
+
+def test_fact_table_merges_comments_once(spark, odd_tables):
+    plan = reviews.review_fact_table(spark, odd_tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("AS latest#") == 1
