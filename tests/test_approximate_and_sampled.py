@@ -97,6 +97,17 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(truth[p] >= 0.7 and abs(truth[p] - j) < 1e-12 for p, j in got.items())
 
 
+def test_few_half_similar_texts_are_compared(spark):
+    # Every two texts share half of their words, which is often enough to meet in a band.
+    common = [f"common{i}" for i in range(12)]
+    sets = [(i, common + [f"own{i}-{j}" for j in range(6)]) for i in range(100)] + [(100, common + ["own0-0", "own0-1", "own0-2", "own0-3", "own0-4"])]
+    long = [(i, [f"{w}{k}" for k in range(10) for w in words]) for i, words in sets]
+    for rows in (sets, long):
+        df = spark.createDataFrame(rows, "set_key long, tokens array<string>")
+        got = [tuple(r) for r in near_duplicates.candidate_pairs(df, 0.8).collect()]
+        assert (0, 100) in got and len(got) <= 50  # of 5,050 pairs
+
+
 def test_fuzzy_candidates_match_brute_force(spark):
     review = ["달무리 정거장", "달무리정거장", "Summer Stone", "Sumer Stone!", "완전히 다른 제목"]
     catalog = ["달무리 정거장", "Summer Stone", "Summer Stones", "여름날의 다리", "Stone"]
