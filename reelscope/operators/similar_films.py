@@ -1,8 +1,10 @@
 """Most similar films by the cosine of their review token counts.
 
 Every film is one row: its counts of the ``COMMON_TOKENS`` most widespread tokens as a
-dense vector, and all other tokens as sparse entries.  Films are dealt into
-groups of bounded size, and each task compares two groups.
+dense vector, and other tokens as sparse entries.  A token that only one film
+has counts in the film's length but is never compared.  Films are dealt into
+groups, and each task compares two groups.  Every film is copied to every group,
+so there are at most ``GROUPS`` of them until groups reach ``GROUP_FILMS``.
 
 A task first takes the product over the common tokens and adds the product of the
 lengths of the two remainders, which is an upper bound of the full product.
@@ -22,7 +24,12 @@ from pyspark.sql import functions as F
 from reelscope.session import fresh_dir
 
 COMMON_TOKENS = 256
-GROUP_FILMS = 1000
+GROUPS = 8
+GROUP_FILMS = 20_000
+# Fewer films than this are not worth another group.
+SMALL_GROUP = 1000
+# Films whose products with a whole group are held at once.
+BLOCK_FILMS = 256
 # Similarities that agree to this many digits count as equal when films are ranked.
 TIE_DIGITS = 12
 _MATCHES = "movie_title string, other_title string, cosine double"
@@ -30,14 +37,18 @@ _MATCHES = "movie_title string, other_title string, cosine double"
 
 def film_vectors(counts: DataFrame, common_tokens: int = COMMON_TOKENS) -> DataFrame:
     """One row per film from ``movie_title, token, tf``: common and other token counts, and their squared lengths."""
-    widespread = counts.groupBy("token").agg(F.count(F.lit(1)).alias("films")).orderBy(F.desc("films"), "token").limit(common_tokens)
+    spread = counts.groupBy("token").agg(F.count(F.lit(1)).alias("films"))
+    widespread = spread.orderBy(F.desc("films"), "token").limit(common_tokens)
     slots = widespread.select("token", (F.row_number().over(Window.orderBy(F.desc("films"), "token")) - 1).alias("slot"))
-    placed = counts.join(F.broadcast(slots), "token", "left")  # at most ``common_tokens`` rows
+    shared = spread.where(F.col("films") > 1).select("token", F.lit(True).alias("shared"))
+    placed = counts.join(F.broadcast(slots), "token", "left").join(shared, "token", "left")  # ``slots``: at most ``common_tokens`` rows
     common, count = F.col("slot").isNotNull(), F.col("tf").cast("double")
+    other = ~common & F.col("shared").isNotNull()
     lists = placed.groupBy("movie_title").agg(
         F.collect_list(F.when(common, F.struct("slot", count.alias("n")))).alias("common"),
-        F.collect_list(F.when(~common, F.struct(F.xxhash64("token").alias("token"), count.alias("n")))).alias("others"))
-    return lists.select("movie_title", F.col("common.slot").alias("slots"), F.col("common.n").alias("slot_counts"),
+        F.collect_list(F.when(other, F.struct(F.xxhash64("token").alias("token"), count.alias("n")))).alias("others"),
+        F.sum(count * count).alias("squares"))
+    return lists.select("movie_title", "squares", F.col("common.slot").alias("slots"), F.col("common.n").alias("slot_counts"),
                         F.col("others.token").alias("tokens"), F.col("others.n").alias("token_counts"))
 
 
@@ -52,9 +63,8 @@ class FilmGroup:
         self.common[slot_film, slot] = slot_count
         self.film, self.token = self._entries(films, "tokens")
         _, self.count = self._entries(films, "token_counts")
-        others = np.bincount(self.film, self.count ** 2, len(self.titles))
-        self.rest = np.sqrt(others)
-        self.squares = others + (self.common ** 2).sum(axis=1)
+        self.rest = np.sqrt(np.bincount(self.film, self.count ** 2, len(self.titles)))
+        self.squares = films.column("squares").to_numpy()
 
     @staticmethod
     def _entries(films: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
@@ -66,13 +76,17 @@ def best_matches(queries: FilmGroup, films: FilmGroup, least: np.ndarray, k: int
     """Each query's ``k`` most similar other films of the group whose cosine is above 0 and reaches ``least``."""
     index = np.argsort(films.token, kind="stable")
     tokens, film, count = films.token[index], films.film[index], films.count[index]
-    common = queries.common @ films.common.T
-    lengths = np.sqrt(queries.squares[:, None] * films.squares[None, :])
-    reachable = (common + queries.rest[:, None] * films.rest[None, :]) / lengths >= least[:, None] - 1e-9
     first = np.searchsorted(queries.film, np.arange(len(queries.titles) + 1))
     out = []
     for row, title in enumerate(queries.titles):
-        wanted = np.flatnonzero(reachable[row] & (films.titles != title))
+        at = row % BLOCK_FILMS
+        if at == 0:
+            block = slice(row, row + BLOCK_FILMS)
+            common = queries.common[block] @ films.common.T
+            lengths = np.sqrt(queries.squares[block, None] * films.squares[None, :])
+            reachable = (common + queries.rest[block, None] * films.rest[None, :]) / lengths >= least[block, None] - 1e-9
+        wanted = np.flatnonzero(reachable[at])
+        wanted = wanted[films.titles[wanted] != title]
         if not len(wanted):
             continue
         own = slice(first[row], first[row + 1])
@@ -80,8 +94,12 @@ def best_matches(queries: FilmGroup, films: FilmGroup, least: np.ndarray, k: int
         width = high - low
         postings = np.repeat(low - np.cumsum(width) + width, width) + np.arange(width.sum())
         other = np.bincount(film[postings], np.repeat(queries.count[own], width) * count[postings], len(films.titles))
-        cosine = (common[row, wanted] + other[wanted]) / lengths[row, wanted]
-        ranked = sorted(zip(-np.round(cosine, TIE_DIGITS), films.titles[wanted], cosine))
+        cosine = (common[at, wanted] + other[wanted]) / lengths[at, wanted]
+        rounded = np.round(cosine, TIE_DIGITS)
+        if len(wanted) > k:  # only films that tie with the k-th best, or are better, need sorting by title
+            near = rounded >= np.partition(rounded, -k)[-k]
+            wanted, cosine, rounded = wanted[near], cosine[near], rounded[near]
+        ranked = sorted(zip(-rounded, films.titles[wanted], cosine))
         out += [(title, name, float(c)) for key, name, c in ranked[:k] if key < 0]
     return out
 
@@ -95,8 +113,10 @@ def similar_films(spark: SparkSession, counts: DataFrame, k: int = 5, common_tok
                   group_films: int = GROUP_FILMS) -> DataFrame:
     """``movie_title, rank, other_title, cosine``: the ``k`` most similar films of each, ties by title."""
     folder = fresh_dir(spark, "similar-films")
-    film_vectors(counts, common_tokens).write.parquet(f"{folder}/vectors")
-    groups = -(-spark.read.parquet(f"{folder}/vectors").count() // group_films) or 1
+    counts.write.parquet(f"{folder}/counts")
+    film_vectors(spark.read.parquet(f"{folder}/counts"), common_tokens).write.parquet(f"{folder}/vectors")
+    films = spark.read.parquet(f"{folder}/vectors").count()
+    groups = max(-(-films // group_films), min(GROUPS, -(-films // SMALL_GROUP)), 1)
 
     def grouped() -> DataFrame:
         """The stored vectors with their group; each side of a comparison reads its own."""

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from compare import as_multiset, duck
-from reelscope.operators.similar_films import similar_films
+from reelscope.operators.similar_films import film_vectors, similar_films
 from reelscope.plans import text
 
 
@@ -36,3 +36,9 @@ def test_job_equals_sql(spark, request, folder):
     tables = request.getfixturevalue(folder)
     got = as_multiset(text.similar_films_by_tokens(spark, tables).collect())
     assert got == as_multiset(duck(tables).execute(text.SIMILAR_FILMS_BY_TOKENS_SQL).fetchall())
+
+
+def test_tokens_of_a_single_film_are_not_compared(spark):
+    rows = [("a", "both", 3), ("a", "only a", 4), ("b", "both", 1), ("b", "common", 1), ("a", "common", 1), ("c", "common", 2)]
+    vectors = film_vectors(spark.createDataFrame(rows, "movie_title string, token string, tf bigint"), common_tokens=1).collect()
+    assert {r.movie_title: (r.squares, r.token_counts) for r in vectors} == {"a": (26.0, [3.0]), "b": (2.0, [1.0]), "c": (4.0, [])}
