@@ -3,10 +3,11 @@
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelscope.operators import annotations
+from reelscope.operators import annotations, ridge
 from reelscope.plans import features, learning
 from reelscope.sources.tables import read_table
 
@@ -44,6 +45,45 @@ def test_rating_predictor_beats_the_mean(spark, tables, tmp_path):
     assert m["oof_rmse"] <= 0.9 * m["mean_rmse"]
 
 
+def test_rating_folds_are_fitted_in_shared_passes(spark, small_tables):
+    sc = spark.sparkContext
+    sc.setJobGroup("rating-passes", "rating-passes")
+    try:
+        rows = learning.predict_rating_from_text(spark, small_tables).collect()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    ids = [r.comment_id for r in rows]
+    assert len(ids) == len(set(ids)) == read_table(spark, small_tables, "movie_reviews").select("comment_id").distinct().count()
+    assert all(0 <= r.predicted_rating <= 10 for r in rows)
+    assert len(sc.statusTracker().getJobIdsForGroup("rating-passes")) <= 80
+
+
+def test_ridge_predictions_equal_the_direct_solution(spark):
+    # Texts and ratings are made up for the test; every tenth row has no rating.
+    rnd = random.Random(7)
+    words = "abcdefgh"
+    data = [(i, rnd.choices(words, k=rnd.randint(0, 6)), rnd.uniform(-1, 1)) for i in range(200)]
+    data = [(i, t, c, None if i % 10 == 0 else 5.0 + t.count("a") - 2 * t.count("b") + c + rnd.gauss(0, 0.5)) for i, t, c in data]
+    df = spark.createDataFrame(data, "id long, tokens array<string>, c double, y double").repartition(3)
+    got = {r.id: r for r in ridge.out_of_fold(df, "id", "tokens", ["c"], reg=0.3, tol=1e-9).collect()}
+    assert len(got) == 200 and {r.fold for r in got.values()} == {-1, 0, 1, 2, 3, 4}
+    x = np.array([[t.count(w) for w in words] + [c] for _, t, c, _ in data], float)
+    y = np.array([np.nan if v is None else v for *_, v in data])
+    fold = np.array([got[i].fold for i in range(200)])
+    for f in range(-1, 5):
+        learn = (fold >= 0) & (fold != f)
+        mean, std, sd_y = x[learn].mean(0), x[learn].std(0, ddof=1), y[learn].std(ddof=1)
+        z = (x - mean) / std
+        w = np.linalg.solve(z[learn].T @ z[learn] / learn.sum() + 0.3 / sd_y * np.eye(9), z[learn].T @ (y[learn] - y[learn].mean()) / learn.sum())
+        for i in np.flatnonzero(fold == f):
+            assert got[i].prediction == pytest.approx(y[learn].mean() + z[i] @ w, abs=1e-5)
+
+
+def test_ridge_without_targets_predicts_null(spark):
+    df = spark.createDataFrame([(1, ["a"], None), (2, [], None)], "id long, tokens array<string>, y double")
+    assert [r.prediction for r in ridge.out_of_fold(df, "id", "tokens", [], reg=0.3).collect()] == [None, None]
+
+
 def test_em_recovers_truth_from_noisy_annotators(spark):
     # Annotators and their votes are simulated for the test.
     rnd = random.Random(4)
