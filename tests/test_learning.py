@@ -84,6 +84,15 @@ def test_ridge_without_targets_predicts_null(spark):
     assert [r.prediction for r in ridge.out_of_fold(df, "id", "tokens", [], reg=0.3).collect()] == [None, None]
 
 
+def test_topics_store_token_counts_only(spark, small_tables, monkeypatch):
+    frame, stored = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *a, **b: stored.append(self.columns) or checkpoint(self, *a, **b))
+    rows = learning.review_topic_clusters(spark, small_tables).collect()
+    assert len(rows) == len({r.comment_id for r in rows}) > 0 and all(0 <= r.topic < 12 for r in rows)
+    assert stored and not any({"text", "compound", "tokens"} & set(columns) for columns in stored)
+
+
 def test_em_recovers_truth_from_noisy_annotators(spark):
     # Annotators and their votes are simulated for the test.
     rnd = random.Random(4)
